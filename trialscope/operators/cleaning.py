@@ -71,14 +71,18 @@ def assert_valid_labels(raw: DataFrame) -> None:
         raise InvalidLabelError(f"invalid conversion label: {sample[0][0]!r}")
 
 
-def clean_events(raw: DataFrame, mode: str = "lenient") -> DataFrame:
-    """Clean raw events with the ``strict``, ``lenient`` or ``staging`` preset."""
+def clean_events(raw: DataFrame, mode: str = "lenient", dedupe: bool = True) -> DataFrame:
+    """Clean raw events with the ``strict``, ``lenient`` or ``staging`` preset.
+
+    ``dedupe=False`` skips the distinct step, for consumers whose results
+    do not change with repeated rows (maxima, sets); on a stream that
+    avoids keeping every event key in state."""
     if mode not in ("strict", "lenient", "staging"):
         raise ValueError(f"unknown cleaning mode {mode!r}")
     if mode == "strict":
         assert_valid_labels(raw)
     parsed = parse_events(raw, strip_labels=mode != "staging")
-    distinct = parsed.dropDuplicates(list(EVENT_KEY))
+    distinct = parsed.dropDuplicates(list(EVENT_KEY)) if dedupe else parsed
     kept = distinct.where(F.col("converted").isNotNull() & complete_and_in_window())
     if mode == "staging":
         return kept.select(
