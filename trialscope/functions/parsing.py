@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trialscope.config import TIMESTAMP_FORMAT
 
-# Outer white space as stripped from labels: spaces, tabs, line breaks.
-_OUTER_SPACE = r"^\s+|\s+$"
+# Outer white space stripped from labels: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+_OUTER_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_utc_timestamp(col: Column | str) -> Column:
@@ -20,9 +21,9 @@ def parse_utc_timestamp(col: Column | str) -> Column:
 
 def strip_outer_space(col: Column | str) -> Column:
     """Remove leading and trailing white space, tabs included
-    (``trim`` alone keeps tabs)."""
+    (``trim`` alone keeps tabs); a plain character trim, no regex."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(_OUTER_SPACE))
 
 
 def label_from_text(col: Column | str, strip: bool = True) -> Column:

@@ -153,21 +153,18 @@ def org_level_metrics(ev: DataFrame, modules: DataFrame, multi_day_min: int = 2)
     """One row per organization of lenient-clean events: depth, timing,
     multi-day activity (elapsed trial days) and module breadth."""
     pairs = checked_pairs(modules, "module_name")
-    profile = org_activity_profile(ev, "trial_day").join(pairs, "activity_name", "left")
-    # Module definitions map each activity to at most one module in
-    # practice, but the rollup must not double count if that ever changes:
-    # gather module names per (organization, activity) first.
-    per_activity = profile.groupBy(
-        "organization_id", "activity_name", "event_count", "converted", "trial_start", "converted_at", "days"
-    ).agg(F.collect_set("name").alias("activity_modules"))
-    rollup = per_activity.groupBy("organization_id").agg(
+    # One row per activity with its modules, so the broadcast join keeps
+    # exactly one row per (organization, activity).
+    module_lists = F.broadcast(pairs.groupBy("activity_name").agg(F.collect_set("name").alias("activity_modules")))
+    profile = org_activity_profile(ev, "trial_day").join(module_lists, "activity_name", "left")
+    rollup = profile.groupBy("organization_id").agg(
         F.max("converted").alias("converted"),
         F.min("trial_start").alias("trial_start"),
         F.max("converted_at").alias("converted_at"),
         F.sum("event_count").cast("long").alias("total_events"),
         F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("long").alias("active_days"),
         F.count(F.lit(1)).cast("long").alias("unique_activities"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("activity_modules")))).cast("int").alias("module_breadth"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce("activity_modules", F.array().cast("array<string>")))))).cast("int").alias("module_breadth"),
     )
     return rollup.select(
         "organization_id",
