@@ -47,16 +47,17 @@ def parse_events(raw: DataFrame, strip_labels: bool = True) -> DataFrame:
 
 
 def complete_and_in_window(ts_col: str = "timestamp") -> F.Column:
-    """Required values present and ``trial_start <= ts <= trial_end``."""
+    """Required values present and ``trial_start <= ts <= trial_end``.
+
+    The two comparisons are null, hence false in a filter, when the event
+    time or a trial bound is missing, so they also check presence: each
+    parsed timestamp appears as few times as possible once the optimizer
+    inlines the parsing into the filter."""
     ts = F.col(ts_col)
     return (
         F.col("organization_id").isNotNull()
         & F.col("activity_name").isNotNull()
-        & ts.isNotNull()
-        & F.col("trial_start").isNotNull()
-        & F.col("trial_end").isNotNull()
-        & (ts >= F.col("trial_start"))
-        & (ts <= F.col("trial_end"))
+        & F.coalesce((ts >= F.col("trial_start")) & (ts <= F.col("trial_end")), F.lit(False))
     )
 
 
