@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialscope.operators.quantiles import exact_medians
+
 
 def _metric_rows(df: DataFrame, metrics: list[str]) -> DataFrame:
     """Unpivot a one-row aggregate into ordered ``(metric, value)`` rows."""
@@ -43,19 +45,29 @@ SUMMARY_METRICS = [
 
 
 def descriptive_summary_metrics(metrics: DataFrame) -> DataFrame:
-    """Eight headline KPIs of ``org_level_metrics`` rows; exact medians."""
+    """Eight headline KPIs of ``org_level_metrics`` rows; exact medians
+    (time to convert over converters only), computed without gathering
+    all values in one task."""
     ttc = F.when(F.col("converted") == 1, F.col("time_to_convert_days"))
-    agg = metrics.agg(
+    totals = metrics.agg(
         F.count(F.lit(1)).alias("organizations"),
         F.sum("total_events").alias("events"),
         F.avg("converted").alias("conversion_rate"),
         F.avg("is_multi_day_active").alias("share_multi_day_active"),
-        F.median(ttc).alias("median_time_to_convert_days"),
-        F.median("total_events").alias("median_events_per_org"),
-        F.median("active_days").alias("median_active_days_per_org"),
-        F.median("module_breadth").alias("median_module_breadth"),
     )
-    return _metric_rows(agg, SUMMARY_METRICS)
+    medians = exact_medians(
+        metrics,
+        [],
+        {
+            "median_time_to_convert_days": ttc,
+            "median_events_per_org": F.col("total_events"),
+            "median_active_days_per_org": F.col("active_days"),
+            "median_module_breadth": F.col("module_breadth"),
+        },
+    )
+    rows = _metric_rows(totals, SUMMARY_METRICS[:4]).unionByName(_metric_rows(medians, SUMMARY_METRICS[4:]))
+    pos = F.create_map(*[x for i, m in enumerate(SUMMARY_METRICS) for x in (F.lit(m), F.lit(i))])
+    return rows.orderBy(pos[F.col("metric")]).select("metric", "value")
 
 
 MEDIAN_METRICS = SUMMARY_METRICS[4:]
