@@ -117,6 +117,72 @@ def goal_completion_rates(ev: DataFrame, goals: DataFrame, goal_names: list[str]
     return goal_conversion_lift(ev, goals, goal_names).select("goal_name", "completion_rate")
 
 
+def goal_completion_by_trial_day(ev: DataFrame, goals: DataFrame, goal_names: list[str] | None = None) -> DataFrame:
+    """Activation funnel over time: per goal (and ``is_activated``) and per
+    elapsed trial day from 0 to the last observed day, the organizations
+    newly completing it that day, those that have completed it by then and
+    their share of all organizations.
+
+    A goal is completed on the first trial day any of its activities
+    occurs; activation on the day the last goal is completed.  The counts
+    come from per-(organization, activity) minima and one grouping per
+    (goal, day), all from one pass over the events; only the goal x day
+    grid, bounded by the trial length, is ordered for the running sum."""
+    from pyspark.sql import Window
+
+    names = goal_names if goal_names is not None else definition_names(goals, "goal_name")
+    pairs = checked_pairs(goals, "goal_name").where(F.col("name").isin(names))
+    per_activity = ev.groupBy("organization_id", "activity_name").agg(
+        F.min("trial_day").alias("day"), F.max("trial_day").alias("last_day")
+    )
+    per_goal = (
+        per_activity.join(pairs, "activity_name", "inner")
+        .groupBy("organization_id", "name")
+        .agg(F.min("day").alias("day"))
+    )
+    if names:
+        activated = (
+            per_goal.groupBy("organization_id")
+            .agg(F.count(F.lit(1)).alias("k"), F.max("day").alias("day"))
+            .where(F.col("k") == F.lit(len(names)))
+        )
+    else:
+        activated = per_activity.groupBy("organization_id").agg(F.min("day").alias("day"))
+    done = per_goal.select(F.col("name").alias("goal_name"), "day").unionByName(
+        activated.select(F.lit("is_activated").alias("goal_name"), "day")
+    )
+    new = done.groupBy("goal_name", F.col("day").alias("trial_day")).agg(
+        F.count(F.lit(1)).alias("newly_completed")
+    )
+    totals = per_activity.agg(
+        F.count_distinct("organization_id").alias("n_orgs"), F.max("last_day").alias("last_day")
+    )
+    grid = totals.select(
+        "n_orgs",
+        "last_day",
+        F.explode(_goal_array([*names, "is_activated"])).alias("goal_name"),
+    ).select(
+        "n_orgs", "goal_name", F.explode(F.sequence(F.lit(0), F.col("last_day"))).alias("trial_day")
+    )
+    running = Window.partitionBy("goal_name").orderBy("trial_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    filled = grid.join(new, ["goal_name", "trial_day"], "left").select(
+        "goal_name",
+        "trial_day",
+        "n_orgs",
+        F.coalesce(F.col("newly_completed"), F.lit(0)).cast("long").alias("newly_completed"),
+    )
+    cum = F.sum("newly_completed").over(running)
+    return filled.select(
+        "goal_name",
+        F.col("trial_day").cast("int").alias("trial_day"),
+        "newly_completed",
+        cum.cast("long").alias("orgs_completed"),
+        F.when(F.col("n_orgs") > 0, cum / F.col("n_orgs")).cast("double").alias("completion_share"),
+    )
+
+
 def goal_evidence(drivers: DataFrame, goals: DataFrame) -> DataFrame:
     """Best-supported listed activity per goal from the driver table:
     smallest adjusted p (10 significant digits), then largest lift, then

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import DEFAULTS
-from trialscope.operators import bootstrap, cleaning, descriptive, drivers, features, goals, segments
+from trialscope.operators import bootstrap, cleaning, descriptive, drivers, features, goals, segments, timing
 from trialscope.plans import inputs
 from trialscope.sources.definitions import definition_names
 
@@ -93,6 +93,14 @@ def goal_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_completion_rates(inputs.strict_events(spark, data_dir), inputs.goal_definitions(spark, data_dir))
 
 
+def goal_completion_by_trial_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative share of organizations completing each goal, and
+    activated, by each elapsed trial day."""
+    return goals.goal_completion_by_trial_day(
+        inputs.strict_events(spark, data_dir), inputs.goal_definitions(spark, data_dir)
+    ).orderBy("goal_name", "trial_day")
+
+
 def conversion_by_activation_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by activation recomputed from current events."""
     return descriptive.conversion_by_activation(org_goals_and_activation(spark, data_dir), with_counts=True)
@@ -216,6 +224,14 @@ def conversion_by_module_breadth(spark: SparkSession, data_dir: str) -> DataFram
     return descriptive.conversion_by_module_breadth(_metrics(spark, data_dir))
 
 
+def activity_time_to_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity and label: how many trial days organizations take to
+    first use it (lenient-clean events)."""
+    return timing.activity_time_to_first_use(inputs.lenient_events(spark, data_dir)).orderBy(
+        "activity_name", "converted"
+    )
+
+
 def trial_day_activity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the cohort active per elapsed trial day."""
     return descriptive.trial_day_activity_rate(inputs.lenient_events(spark, data_dir))

@@ -268,6 +268,44 @@ TTC_HISTOGRAM = f"""
           from d, b group by 1)
     select bins.bin, bin_start, bin_end, cast(coalesce(c.n, 0) as bigint) as converters from bins left join c using (bin)"""
 
+FIRST_USE = f"""
+    with ev as ({LENIENT_EVENTS}),
+    labels as (select organization_id, max(converted) as converted from ev group by 1),
+    firsts as (
+        select organization_id, activity_name, min(trial_day) as first_day,
+               min((epoch_us("timestamp") - epoch_us(trial_start)) / 1e6 / 86400.0) as first_days
+        from ev group by 1, 2)
+    select f.activity_name, l.converted, count(*) as orgs,
+           median(first_day) as median_first_use_trial_day, avg(first_day) as mean_first_use_trial_day,
+           median(first_days) as median_days_to_first_use, avg(first_days) as mean_days_to_first_use
+    from firsts f join labels l using (organization_id) group by 1, 2"""
+
+GOAL_CURVE = f"""
+    with ev as ({STRICT_EVENTS}),
+    names as (select distinct goal_name from goal_definitions where goal_name is not null),
+    per_goal as (
+        select e.organization_id, g.goal_name, min(e.trial_day) as day
+        from ev e join ({GOAL_PAIRS}) g on e.activity_name = g.activity_name
+        where g.goal_name in (select goal_name from names)
+        group by 1, 2),
+    activated as (
+        select organization_id, max(day) as day from per_goal group by 1
+        having count(*) = (select count(*) from names)),
+    done as (select goal_name, day from per_goal union all select 'is_activated', day from activated),
+    totals as (select count(distinct organization_id) as n, max(trial_day) as last_day from ev),
+    grid as (
+        select g.goal_name, cast(d.k as integer) as trial_day, t.n
+        from (select goal_name from names union all select 'is_activated') g, totals t,
+             range(0, t.last_day + 1) d(k)),
+    filled as (
+        select grid.goal_name, grid.trial_day, grid.n,
+               (select count(*) from done where done.goal_name = grid.goal_name and done.day = grid.trial_day) as newly
+        from grid)
+    select goal_name, trial_day, newly as newly_completed,
+           sum(newly) over (partition by goal_name order by trial_day) as orgs_completed,
+           sum(newly) over (partition by goal_name order by trial_day) / n as completion_share
+    from filled"""
+
 TRIAL_DAY_RATE = f"""
     with ev as ({LENIENT_EVENTS})
     select trial_day, count(distinct organization_id) / greatest((select count(distinct organization_id) from ev), 1) as active
@@ -357,6 +395,7 @@ REFERENCE_SQL: dict[str, str] = {
     "org_goals_and_activation": _activation(STRICT_EVENTS),
     "goal_conversion_lift": GOAL_LIFT,
     "goal_completion_rates": f"select goal_name, completion_rate from ({GOAL_LIFT}) g",
+    "goal_completion_by_trial_day": GOAL_CURVE,
     "conversion_by_activation_fresh": f"""
         select is_activated, cast(count(*) as bigint) as organizations, avg(converted) as conversion_rate
         from ({_activation(STRICT_EVENTS)}) a group by 1""",
@@ -383,6 +422,7 @@ REFERENCE_SQL: dict[str, str] = {
         select cast(is_activated as integer) as is_activated, avg(converted) as conversion_rate
         from activation_snapshot group by 1""",
     "trial_day_activity_rate": TRIAL_DAY_RATE,
+    "activity_time_to_first_use": FIRST_USE,
     "activity_volume": ACTIVITY_VOLUME,
     "top_activities_by_volume": TOP_BY_VOLUME,
     "module_adoption_by_conversion": MODULE_ADOPTION,
