@@ -1,4 +1,5 @@
-"""Goal completion by trial day and time to first use on hand-built rows."""
+"""Goal completion by trial day, conversion by goals completed, time to
+first use and week-over-week reuse on hand-built rows."""
 
 import pytest
 
@@ -130,3 +131,37 @@ def test_first_use_matches_brute_force(spark, sf001):
         assert row.orgs == len(members)
         assert row.median_first_use_trial_day == statistics.median(m.first_use_trial_day for m in members)
         assert row.median_days_to_first_use == pytest.approx(statistics.median(m.days_to_first_use for m in members))
+
+
+RETENTION_ROWS = [
+    ("A", "X", at(0), "true"),
+    ("A", "X", at(8), "true"),  # week 1
+    ("A", "X", at(15), "true"),  # week 2
+    ("A", "X", at(15, 5), "true"),  # second use in the same week
+    ("B", "X", at(3), "true"),
+    ("B", "X", at(17), "true"),  # two weeks later, none in between
+    ("C", "X", at(9), "false"),  # first use in week 1, never again
+    ("C", "Y", at(1), "false"),
+    ("C", "Y", at(2), "false"),  # same week as the first use
+]
+
+
+def test_activity_retention_by_trial_week(spark):
+    ev = events(spark, RETENTION_ROWS)
+    got = {
+        (r.activity_name, r.converted, r.weeks_since_first_use): (r.adopters, r.retained_orgs, r.retention_rate)
+        for r in timing.activity_retention_by_trial_week(ev).collect()
+    }
+    assert got == {("X", 1, 1): (2, 1, 0.5), ("X", 1, 2): (2, 2, 1.0)}
+
+
+def test_conversion_by_goals_completed(spark):
+    from trialscope.operators import descriptive
+
+    ev = events(spark, GOAL_ROWS)
+    defs = spark.createDataFrame(DEFS + [("g3", "W")], DEF_SCHEMA)
+    names = ["g1", "g2", "g3"]
+    activation = goals.trial_activation(ev, defs, names)
+    rows = [tuple(r) for r in descriptive.conversion_by_goals_completed(activation, len(names)).collect()]
+    # A: both seen goals and converted; B: g1 only; C: none; D: both, not converted.
+    assert rows == [(0, 1, 0, 0.25, 0.0), (1, 1, 0, 0.25, 0.0), (2, 2, 1, 0.5, 0.5), (3, 0, 0, 0.0, None)]

@@ -118,6 +118,30 @@ def conversion_by_activation(activation: DataFrame, with_counts: bool = False) -
     return activation.groupBy("is_activated").agg(*aggs).orderBy("is_activated")
 
 
+def conversion_by_goals_completed(activation: DataFrame, n_goals: int) -> DataFrame:
+    """Per number of goals completed, from 0 to ``n_goals``: organizations,
+    converters, their share of all organizations and their conversion rate
+    (null where no organization completed that many goals).  Shows whether
+    partial activation already lifts conversion."""
+    per = activation.groupBy("goals_completed").agg(
+        F.count(F.lit(1)).alias("organizations"), F.sum("converted").alias("converters")
+    )
+    grid = activation.sparkSession.range(0, n_goals + 1).select(F.col("id").cast("int").alias("goals_completed"))
+    filled = grid.join(F.broadcast(per), "goals_completed", "left").select(
+        "goals_completed",
+        F.coalesce(F.col("organizations"), F.lit(0)).cast("long").alias("organizations"),
+        F.coalesce(F.col("converters"), F.lit(0)).cast("long").alias("converters"),
+    )
+    total = F.sum("organizations").over(Window.partitionBy())
+    return filled.select(
+        "goals_completed",
+        "organizations",
+        "converters",
+        F.when(total > 0, F.col("organizations") / total).cast("double").alias("share_of_orgs"),
+        F.when(F.col("organizations") > 0, F.col("converters") / F.col("organizations")).cast("double").alias("conversion_rate"),
+    ).orderBy("goals_completed")
+
+
 def _per_day_with_cohort(pairs: DataFrame, count_expr) -> DataFrame:
     """Per trial day of distinct (organization, day) pairs, with the whole
     cohort counted on a null day row and attached through a window over the

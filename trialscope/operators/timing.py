@@ -69,3 +69,39 @@ def activity_time_to_first_use(ev: DataFrame) -> DataFrame:
         "median_days_to_first_use",
         "mean_days_to_first_use",
     )
+
+
+def activity_retention_by_trial_week(ev: DataFrame, week_days: int = 7) -> DataFrame:
+    """Per activity, organization label and weeks since an organization's
+    first use of the activity (1 and later, weeks observed only): its
+    adopters, those using it again in that week and their share, to tell
+    one-off trials of a feature from habits.
+
+    Trial weeks are ``floor(trial_day / week_days)``.  Each (organization,
+    activity) keeps the set of weeks it was used in, bounded by the trial
+    length, not by the number of events; the label is the organization's
+    maximum, taken by a window over the (organization, activity) rows."""
+    week = F.floor(F.col("trial_day") / F.lit(week_days)).cast("int")
+    used = ev.groupBy("organization_id", "activity_name").agg(
+        F.collect_set(week).alias("weeks"), F.max("converted").alias("converted")
+    )
+    org = Window.partitionBy("organization_id")
+    labelled = used.select("activity_name", "weeks", F.max("converted").over(org).alias("converted"))
+    first = F.array_min("weeks")
+    offsets = labelled.select(
+        "activity_name", "converted", F.explode(F.transform("weeks", lambda w: w - first)).alias("k")
+    )
+    counts = offsets.groupBy("activity_name", "converted", "k").agg(F.count(F.lit(1)).alias("orgs"))
+    adopters = F.max(F.when(F.col("k") == 0, F.col("orgs"))).over(Window.partitionBy("activity_name", "converted"))
+    return (
+        counts.select("*", adopters.alias("adopters"))
+        .where(F.col("k") >= 1)
+        .select(
+            "activity_name",
+            "converted",
+            F.col("k").cast("int").alias("weeks_since_first_use"),
+            F.col("adopters").cast("long").alias("adopters"),
+            F.col("orgs").cast("long").alias("retained_orgs"),
+            (F.col("orgs") / F.col("adopters")).cast("double").alias("retention_rate"),
+        )
+    )

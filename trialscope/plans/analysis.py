@@ -101,6 +101,14 @@ def goal_completion_by_trial_day(spark: SparkSession, data_dir: str) -> DataFram
     ).orderBy("goal_name", "trial_day")
 
 
+def conversion_by_goals_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate by the number of goals an organization completed."""
+    defs = inputs.goal_definitions(spark, data_dir)
+    names = definition_names(defs, "goal_name")
+    activation = goals.trial_activation(inputs.strict_events(spark, data_dir), defs, names)
+    return descriptive.conversion_by_goals_completed(activation, len(names))
+
+
 def conversion_by_activation_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by activation recomputed from current events."""
     return descriptive.conversion_by_activation(org_goals_and_activation(spark, data_dir), with_counts=True)
@@ -232,6 +240,14 @@ def activity_time_to_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def activity_retention_by_trial_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each activity's adopters using it again in each later
+    trial week, by label (lenient-clean events)."""
+    return timing.activity_retention_by_trial_week(inputs.lenient_events(spark, data_dir)).orderBy(
+        "activity_name", "converted", "weeks_since_first_use"
+    )
+
+
 def trial_day_activity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the cohort active per elapsed trial day."""
     return descriptive.trial_day_activity_rate(inputs.lenient_events(spark, data_dir))

@@ -306,6 +306,20 @@ GOAL_CURVE = f"""
            sum(newly) over (partition by goal_name order by trial_day) / n as completion_share
     from filled"""
 
+RETENTION = f"""
+    with ev as ({LENIENT_EVENTS}),
+    labels as (select organization_id, max(converted) as converted from ev group by 1),
+    weeks as (select distinct organization_id, activity_name, cast(floor(trial_day / 7) as integer) as w from ev),
+    firsts as (select organization_id, activity_name, min(w) as w0 from weeks group by 1, 2),
+    offs as (
+        select w.activity_name, l.converted, w.w - f.w0 as k
+        from weeks w join firsts f using (organization_id, activity_name) join labels l using (organization_id)),
+    counts as (select activity_name, converted, k, count(*) as n from offs group by 1, 2, 3),
+    base as (select activity_name, converted, n as adopters from counts where k = 0)
+    select c.activity_name, c.converted, cast(c.k as integer) as weeks_since_first_use,
+           b.adopters, c.n as retained_orgs, c.n / b.adopters as retention_rate
+    from counts c join base b using (activity_name, converted) where c.k >= 1"""
+
 TRIAL_DAY_RATE = f"""
     with ev as ({LENIENT_EVENTS})
     select trial_day, count(distinct organization_id) / greatest((select count(distinct organization_id) from ev), 1) as active
@@ -396,6 +410,15 @@ REFERENCE_SQL: dict[str, str] = {
     "goal_conversion_lift": GOAL_LIFT,
     "goal_completion_rates": f"select goal_name, completion_rate from ({GOAL_LIFT}) g",
     "goal_completion_by_trial_day": GOAL_CURVE,
+    "conversion_by_goals_completed": f"""
+        with a as ({_activation(STRICT_EVENTS)}),
+        ng as (select count(distinct goal_name) as n from goal_definitions where goal_name is not null),
+        grid as (select cast(k as integer) as goals_completed from ng, range(0, ng.n + 1) t(k)),
+        per as (select goals_completed, count(*) as o, sum(converted) as c from a group by 1)
+        select g.goals_completed, coalesce(o, 0) as organizations, coalesce(c, 0) as converters,
+               coalesce(o, 0) / (select count(*) from a) as share_of_orgs,
+               case when o > 0 then c / o end as conversion_rate
+        from grid g left join per using (goals_completed)""",
     "conversion_by_activation_fresh": f"""
         select is_activated, cast(count(*) as bigint) as organizations, avg(converted) as conversion_rate
         from ({_activation(STRICT_EVENTS)}) a group by 1""",
@@ -423,6 +446,7 @@ REFERENCE_SQL: dict[str, str] = {
         from activation_snapshot group by 1""",
     "trial_day_activity_rate": TRIAL_DAY_RATE,
     "activity_time_to_first_use": FIRST_USE,
+    "activity_retention_by_trial_week": RETENTION,
     "activity_volume": ACTIVITY_VOLUME,
     "top_activities_by_volume": TOP_BY_VOLUME,
     "module_adoption_by_conversion": MODULE_ADOPTION,
