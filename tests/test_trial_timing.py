@@ -1,5 +1,6 @@
-"""Goal completion by trial day, conversion by goals completed, time to
-first use and week-over-week reuse on hand-built rows."""
+"""Goal completion by trial day, conversion by goals completed and by
+activation week, time to first use and week-over-week reuse on hand-built
+rows."""
 
 import pytest
 
@@ -165,3 +166,12 @@ def test_conversion_by_goals_completed(spark):
     rows = [tuple(r) for r in descriptive.conversion_by_goals_completed(activation, len(names)).collect()]
     # A: both seen goals and converted; B: g1 only; C: none; D: both, not converted.
     assert rows == [(0, 1, 0, 0.25, 0.0), (1, 1, 0, 0.25, 0.0), (2, 2, 1, 0.5, 0.5), (3, 0, 0, 0.0, None)]
+
+
+def test_conversion_by_activation_week(spark):
+    ev = events(spark, GOAL_ROWS + [("E", "X", at(8), "true"), ("E", "Z", at(9), "true")])
+    defs = spark.createDataFrame(DEFS, DEF_SCHEMA)
+    rows = {r.activation_week: (r.organizations, r.converters, r.conversion_rate) for r in goals.conversion_by_activation_week(ev, defs).collect()}
+    # A activated on day 3 and D on day 6 (week 0), E on day 9 (week 1);
+    # B and C never.
+    assert rows == {0: (2, 1, 0.5), 1: (1, 1, 1.0), None: (2, 0, 0.0)}

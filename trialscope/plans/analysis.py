@@ -109,6 +109,13 @@ def conversion_by_goals_completed(spark: SparkSession, data_dir: str) -> DataFra
     return descriptive.conversion_by_goals_completed(activation, len(names))
 
 
+def conversion_by_activation_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate by the trial week organizations became activated."""
+    return goals.conversion_by_activation_week(
+        inputs.strict_events(spark, data_dir), inputs.goal_definitions(spark, data_dir)
+    ).orderBy(F.asc_nulls_last("activation_week"))
+
+
 def conversion_by_activation_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by activation recomputed from current events."""
     return descriptive.conversion_by_activation(org_goals_and_activation(spark, data_dir), with_counts=True)

@@ -320,6 +320,22 @@ RETENTION = f"""
            b.adopters, c.n as retained_orgs, c.n / b.adopters as retention_rate
     from counts c join base b using (activity_name, converted) where c.k >= 1"""
 
+ACTIVATION_WEEK = f"""
+    with ev as ({STRICT_EVENTS}),
+    names as (select distinct goal_name from goal_definitions where goal_name is not null),
+    labels as (select organization_id, max(converted) as converted from ev group by 1),
+    per_goal as (
+        select e.organization_id, g.goal_name, min(e.trial_day) as day
+        from ev e join ({GOAL_PAIRS}) g on e.activity_name = g.activity_name
+        where g.goal_name in (select goal_name from names)
+        group by 1, 2),
+    activated as (
+        select organization_id, max(day) as day from per_goal group by 1
+        having count(*) = (select count(*) from names))
+    select cast(floor(a.day / 7) as integer) as activation_week, count(*) as organizations,
+           sum(l.converted) as converters, avg(l.converted) as conversion_rate
+    from labels l left join activated a using (organization_id) group by 1"""
+
 TRIAL_DAY_RATE = f"""
     with ev as ({LENIENT_EVENTS})
     select trial_day, count(distinct organization_id) / greatest((select count(distinct organization_id) from ev), 1) as active
@@ -410,6 +426,7 @@ REFERENCE_SQL: dict[str, str] = {
     "goal_conversion_lift": GOAL_LIFT,
     "goal_completion_rates": f"select goal_name, completion_rate from ({GOAL_LIFT}) g",
     "goal_completion_by_trial_day": GOAL_CURVE,
+    "conversion_by_activation_week": ACTIVATION_WEEK,
     "conversion_by_goals_completed": f"""
         with a as ({_activation(STRICT_EVENTS)}),
         ng as (select count(distinct goal_name) as n from goal_definitions where goal_name is not null),
