@@ -45,7 +45,12 @@ def activity_time_to_first_use(ev: DataFrame) -> DataFrame:
     """Per activity and organization label: organizations that used the
     activity, their mean and exact median first trial day, and the mean
     and exact median fractional days to first use."""
-    uses = first_use(ev)
+    return first_use_summary(first_use(ev))
+
+
+def first_use_summary(uses: DataFrame) -> DataFrame:
+    """:func:`activity_time_to_first_use` from :func:`first_use` rows (pass
+    a materialized table: the exact medians read it three times)."""
     keys = ["activity_name", "converted"]
     counts = uses.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orgs"),

@@ -13,6 +13,16 @@ from trialscope.plans import inputs
 from trialscope.sources.definitions import definition_names
 
 
+def _written_once(orgs: DataFrame) -> DataFrame:
+    """An organization-grain table checkpointed below
+    ``spark.checkpoint.dir`` (a reliable checkpoint, so a lost executor
+    does not lose it).  Reports that pass over such a table several times,
+    such as the three passes of the exact medians, then read these files
+    instead of running the event pipeline again for every pass: each pass
+    prunes different columns, so their scans of the events are not shared."""
+    return orgs.checkpoint()
+
+
 # --- cleaning -------------------------------------------------------------
 
 def clean_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +197,7 @@ def percentile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion and medians per segment pair."""
-    return segments.engagement_segments(org_features(spark, data_dir), DEFAULTS.segment_edges)
+    return segments.engagement_segments(_written_once(org_features(spark, data_dir)), DEFAULTS.segment_edges)
 
 
 def bootstrap_lift_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +226,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptive_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight headline KPIs."""
-    return descriptive.descriptive_summary_metrics(_metrics(spark, data_dir))
+    return descriptive.descriptive_summary_metrics(_written_once(_metrics(spark, data_dir)))
 
 
 def descriptive_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,9 +252,8 @@ def conversion_by_module_breadth(spark: SparkSession, data_dir: str) -> DataFram
 def activity_time_to_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per activity and label: how many trial days organizations take to
     first use it (lenient-clean events)."""
-    return timing.activity_time_to_first_use(inputs.lenient_events(spark, data_dir)).orderBy(
-        "activity_name", "converted"
-    )
+    uses = _written_once(timing.first_use(inputs.lenient_events(spark, data_dir)))
+    return timing.first_use_summary(uses).orderBy("activity_name", "converted")
 
 
 def activity_retention_by_trial_week(spark: SparkSession, data_dir: str) -> DataFrame:
