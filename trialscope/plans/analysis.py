@@ -192,7 +192,7 @@ def goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low/mid/high segments of active days and breadth."""
-    return segments.percentile_segments(org_features(spark, data_dir), DEFAULTS.segment_edges)
+    return segments.percentile_segments(_written_once(org_features(spark, data_dir)), DEFAULTS.segment_edges)
 
 
 def engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
