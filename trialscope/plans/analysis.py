@@ -13,14 +13,16 @@ from trialscope.plans import inputs
 from trialscope.sources.definitions import definition_names
 
 
-def _written_once(orgs: DataFrame) -> DataFrame:
-    """An organization-grain table checkpointed below
-    ``spark.checkpoint.dir`` (a reliable checkpoint, so a lost executor
-    does not lose it).  Reports that pass over such a table several times,
-    such as the three passes of the exact medians, then read these files
-    instead of running the event pipeline again for every pass: each pass
-    prunes different columns, so their scans of the events are not shared."""
-    return orgs.checkpoint()
+def _written_once(table: DataFrame) -> DataFrame:
+    """An aggregate of the events (one row per organization or per
+    activity) checkpointed below ``spark.checkpoint.dir`` (a reliable
+    checkpoint, so a lost executor does not lose it).  Reports that pass
+    over such a table several times, such as the three passes of the exact
+    medians or the lift, Fisher and bootstrap steps over the 2x2 cells,
+    then read these files instead of running the event pipeline again for
+    every pass: each pass prunes different columns, so their scans of the
+    events are not shared."""
+    return table.checkpoint()
 
 
 # --- cleaning -------------------------------------------------------------
@@ -133,8 +135,9 @@ def conversion_by_activation_fresh(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- conversion drivers ---------------------------------------------------
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drivers.activity_contingency(inputs.strict_events(spark, data_dir))
+def _cells(spark: SparkSession, data_dir: str, ev: DataFrame | None = None) -> DataFrame:
+    events = ev if ev is not None else inputs.strict_events(spark, data_dir)
+    return _written_once(drivers.activity_contingency(events))
 
 
 def activity_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +187,7 @@ def goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = inputs.strict_events(spark, data_dir)
     defs = inputs.goal_definitions(spark, data_dir)
     names = definition_names(defs, "goal_name")
-    table = drivers.activity_driver_table(drivers.activity_contingency(ev))
+    table = drivers.activity_driver_table(_cells(spark, data_dir, ev))
     return goals.goal_summary(
         goals.goal_conversion_lift(ev, defs, names), goals.goal_evidence(table, defs)
     ).orderBy(F.desc_nulls_last("lift"), F.asc("goal_name"))
