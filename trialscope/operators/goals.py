@@ -117,18 +117,23 @@ def goal_completion_rates(ev: DataFrame, goals: DataFrame, goal_names: list[str]
     return goal_conversion_lift(ev, goals, goal_names).select("goal_name", "completion_rate")
 
 
-def goal_completion_days(ev: DataFrame, goals: DataFrame, names: list[str]):
-    """Per-organization completion days from one pass over the events.
-
-    Returns ``(per_activity, per_goal, activated)``: per (organization,
-    activity) the first and last trial day and the label; per
-    (organization, goal) the first trial day any of the goal's activities
-    occurs; per activated organization the day its last goal was
-    completed (with no goals, its first trial day)."""
-    pairs = checked_pairs(goals, "goal_name").where(F.col("name").isin(names))
-    per_activity = ev.groupBy("organization_id", "activity_name").agg(
+def activity_days(ev: DataFrame) -> DataFrame:
+    """Per (organization, activity): first trial day ``day``, last trial
+    day ``last_day`` and the label, from one partial aggregation of the
+    events."""
+    return ev.groupBy("organization_id", "activity_name").agg(
         F.min("trial_day").alias("day"), F.max("trial_day").alias("last_day"), F.max("converted").alias("converted")
     )
+
+
+def goal_completion_days(per_activity: DataFrame, goals: DataFrame, names: list[str]):
+    """Per-organization completion days from :func:`activity_days` rows.
+
+    Returns ``(per_goal, activated)``: per (organization, goal) the first
+    trial day any of the goal's activities occurs; per activated
+    organization the day its last goal was completed (with no goals, its
+    first trial day)."""
+    pairs = checked_pairs(goals, "goal_name").where(F.col("name").isin(names))
     per_goal = (
         per_activity.join(pairs, "activity_name", "inner")
         .groupBy("organization_id", "name")
@@ -143,10 +148,15 @@ def goal_completion_days(ev: DataFrame, goals: DataFrame, names: list[str]):
         )
     else:
         activated = per_activity.groupBy("organization_id").agg(F.min("day").alias("day"))
-    return per_activity, per_goal, activated
+    return per_goal, activated
 
 
 def goal_completion_by_trial_day(ev: DataFrame, goals: DataFrame, goal_names: list[str] | None = None) -> DataFrame:
+    """:func:`goal_curve_from_days` over the events."""
+    return goal_curve_from_days(activity_days(ev), goals, goal_names)
+
+
+def goal_curve_from_days(per_activity: DataFrame, goals: DataFrame, goal_names: list[str] | None = None) -> DataFrame:
     """Activation funnel over time: per goal (and ``is_activated``) and per
     elapsed trial day from 0 to the last observed day, the organizations
     newly completing it that day, those that have completed it by then and
@@ -155,12 +165,13 @@ def goal_completion_by_trial_day(ev: DataFrame, goals: DataFrame, goal_names: li
     A goal is completed on the first trial day any of its activities
     occurs; activation on the day the last goal is completed.  The counts
     come from per-(organization, activity) minima and one grouping per
-    (goal, day), all from one pass over the events; only the goal x day
-    grid, bounded by the trial length, is ordered for the running sum."""
+    (goal, day) over the :func:`activity_days` rows, which are read twice
+    (pass a materialized table); only the goal x day grid, bounded by the
+    trial length, is ordered for the running sum."""
     from pyspark.sql import Window
 
     names = goal_names if goal_names is not None else definition_names(goals, "goal_name")
-    per_activity, per_goal, activated = goal_completion_days(ev, goals, names)
+    per_goal, activated = goal_completion_days(per_activity, goals, names)
     done = per_goal.select(F.col("name").alias("goal_name"), "day").unionByName(
         activated.select(F.lit("is_activated").alias("goal_name"), "day")
     )
@@ -198,14 +209,22 @@ def goal_completion_by_trial_day(ev: DataFrame, goals: DataFrame, goal_names: li
 
 def conversion_by_activation_week(
     ev: DataFrame, goals: DataFrame, goal_names: list[str] | None = None, week_days: int = 7
+) -> DataFrame:
+    """:func:`activation_week_conversion_from_days` over the events."""
+    return activation_week_conversion_from_days(activity_days(ev), goals, goal_names, week_days)
+
+
+def activation_week_conversion_from_days(
+    per_activity: DataFrame, goals: DataFrame, goal_names: list[str] | None = None, week_days: int = 7
 ) -> DataFrame:
     """Per trial week in which organizations became activated
     (``floor(day / week_days)``; null for those never activated):
     organizations, converters and conversion rate, to see whether early
     activation converts better than late.  Labels and activation days are
-    both one row per organization, joined on the organization id."""
+    both one row per organization, joined on the organization id; the
+    :func:`activity_days` rows are read twice (pass a materialized table)."""
     names = goal_names if goal_names is not None else definition_names(goals, "goal_name")
-    per_activity, _, activated = goal_completion_days(ev, goals, names)
+    _, activated = goal_completion_days(per_activity, goals, names)
     labels = per_activity.groupBy("organization_id").agg(F.max("converted").alias("converted"))
     week = F.floor(F.col("day") / F.lit(week_days)).cast("int")
     orgs = labels.join(activated, "organization_id", "left").select(week.alias("activation_week"), "converted")

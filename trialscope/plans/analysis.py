@@ -14,8 +14,8 @@ from trialscope.sources.definitions import definition_names
 
 
 def _written_once(table: DataFrame) -> DataFrame:
-    """An aggregate of the events (one row per organization or per
-    activity) checkpointed below ``spark.checkpoint.dir`` (a reliable
+    """An aggregate of the events (one row per organization, activity or
+    organization and activity) checkpointed below ``spark.checkpoint.dir`` (a reliable
     checkpoint, so a lost executor does not lose it).  Reports that pass
     over such a table several times, such as the three passes of the exact
     medians or the lift, Fisher and bootstrap steps over the 2x2 cells,
@@ -108,9 +108,8 @@ def goal_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_completion_by_trial_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative share of organizations completing each goal, and
     activated, by each elapsed trial day."""
-    return goals.goal_completion_by_trial_day(
-        inputs.strict_events(spark, data_dir), inputs.goal_definitions(spark, data_dir)
-    ).orderBy("goal_name", "trial_day")
+    days = _written_once(goals.activity_days(inputs.strict_events(spark, data_dir)))
+    return goals.goal_curve_from_days(days, inputs.goal_definitions(spark, data_dir)).orderBy("goal_name", "trial_day")
 
 
 def conversion_by_goals_completed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +122,10 @@ def conversion_by_goals_completed(spark: SparkSession, data_dir: str) -> DataFra
 
 def conversion_by_activation_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rate by the trial week organizations became activated."""
-    return goals.conversion_by_activation_week(
-        inputs.strict_events(spark, data_dir), inputs.goal_definitions(spark, data_dir)
-    ).orderBy(F.asc_nulls_last("activation_week"))
+    days = _written_once(goals.activity_days(inputs.strict_events(spark, data_dir)))
+    return goals.activation_week_conversion_from_days(days, inputs.goal_definitions(spark, data_dir)).orderBy(
+        F.asc_nulls_last("activation_week")
+    )
 
 
 def conversion_by_activation_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
