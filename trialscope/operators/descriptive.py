@@ -24,6 +24,28 @@ def data_quality_summary(ev: DataFrame, orgs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("organizations"),
         F.avg("converted").alias("overall_conversion_rate"),
     )
+    return _quality_rows(events, per_org)
+
+
+def data_quality_from_profile(profile: DataFrame) -> DataFrame:
+    """:func:`data_quality_summary` from per-(organization, activity)
+    ``event_count`` and ``converted`` rows
+    (:func:`trialscope.operators.features.org_activity_profile`), so the
+    events are aggregated once: clean rows are the summed counts and the
+    organization label is the maximum over its activities."""
+    events = profile.agg(
+        F.sum("event_count").alias("rows_clean"),
+        F.count_distinct("activity_name").alias("activities"),
+    )
+    labels = profile.groupBy("organization_id").agg(F.max("converted").alias("converted"))
+    per_org = labels.agg(
+        F.count(F.lit(1)).alias("organizations"),
+        F.avg("converted").alias("overall_conversion_rate"),
+    )
+    return _quality_rows(events, per_org)
+
+
+def _quality_rows(events: DataFrame, per_org: DataFrame) -> DataFrame:
     rows = _metric_rows(events, ["rows_clean", "activities"]).unionByName(
         _metric_rows(per_org, ["organizations", "overall_conversion_rate"])
     )

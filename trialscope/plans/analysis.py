@@ -223,8 +223,10 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four data-quality KPIs of strict-clean events."""
-    ev = inputs.strict_events(spark, data_dir)
-    return descriptive.data_quality_summary(ev, features.org_features(ev))
+    profile = features.org_activity_profile(inputs.strict_events(spark, data_dir), "event_date")
+    return descriptive.data_quality_from_profile(
+        _written_once(profile.select("organization_id", "activity_name", "event_count", "converted"))
+    )
 
 
 def descriptive_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
