@@ -31,7 +31,10 @@ def org_activity_profile(ev: DataFrame, day_col: str) -> DataFrame:
     )
 
 
-def _org_rollup(profile: DataFrame) -> DataFrame:
+def _org_rollup(profile: DataFrame, with_counts: bool = False) -> DataFrame:
+    """Per organization from the profile; ``with_counts`` adds the map from
+    activity to event count (bounded by the checked vocabulary)."""
+    extra = [F.map_from_entries(F.collect_list(F.struct("activity_name", "event_count"))).alias("counts")] if with_counts else []
     return profile.groupBy("organization_id").agg(
         F.max("converted").alias("converted"),
         F.min("trial_start").alias("trial_start"),
@@ -40,6 +43,7 @@ def _org_rollup(profile: DataFrame) -> DataFrame:
         F.sum("event_count").cast("long").alias("total_events"),
         F.count(F.lit(1)).cast("long").alias("unique_activities"),
         F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("long").alias("active_days"),
+        *extra,
     )
 
 
@@ -105,11 +109,13 @@ def activity_count_matrix(ev: DataFrame, vocabulary: list[str] | None = None) ->
 def org_features_wide(ev: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
     """The wide feature table: base columns, one count column per activity
     (named by the activity) and one ``did__<activity>`` flag per activity,
-    then ``module_breadth``; columns sorted by activity name."""
+    then ``module_breadth``; columns sorted by activity name.  The base
+    columns and the count map come from one aggregation of the
+    (organization, activity) profile, so the events are read once."""
     vocab = vocabulary if vocabulary is not None else activity_vocabulary(ev)
-    base = org_features(ev)
-    counts = org_activity_counts(ev)
-    joined = base.join(counts, "organization_id", "left")
+    joined = _org_rollup(org_activity_profile(ev, "event_date"), with_counts=True).select(
+        "*", F.col("unique_activities").alias("module_breadth")
+    )
     cnt = [
         F.coalesce(F.element_at(F.col("counts"), F.lit(v)), F.lit(0)).cast("long").alias(v)
         for v in vocab
