@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
-from trialscope.llm import mixing, packing, simhash, warc
+from trialscope.llm import mixing, packing, simhash, toxicity, warc
 from trialscope.sources.tables import read_table
 
 
@@ -40,3 +40,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents cut and packed into sequences of 2,048 tokens."""
     return packing.packed_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
