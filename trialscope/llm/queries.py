@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
-from trialscope.llm import mixing, packing, simhash, toxicity, warc
+from trialscope.llm import html, mixing, packing, simhash, toxicity, warc
 from trialscope.sources.tables import read_table
 
 
@@ -50,3 +50,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the parts that belong to the site."""
+    return html.main_text(read_table(spark, data_dir, "pages"))
