@@ -2,12 +2,43 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.llm.storage import saved
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all items of two tiles that ``near`` pairs, directly or
+    through others: a few per item, not one per pair.
+
+    ``near[i, j]`` tells whether ``left[i]`` and ``right[j]`` belong together.
+    """
+    rows = np.flatnonzero(near.any(axis=1))
+    if not len(rows):
+        return left[:0], right[:0]
+    near = near[rows]
+    first = near.argmax(axis=1)
+    a, b = [left[rows]], [right[first]]
+    # A column met by several rows links to its first row, which joins those rows.
+    columns = np.flatnonzero(near.any(axis=0))
+    a.append(left[rows[near[:, columns].argmax(axis=0)]])
+    b.append(right[columns])
+    # Rows and columns can still hang together only through other pairs, so
+    # follow component labels over the matrix and join each to its label.
+    label = np.arange(len(rows))
+    while True:
+        column = np.where(near, label[:, None], len(rows)).min(axis=0)
+        lower = np.where(near, column[None, :], len(rows)).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    a.append(left[rows])
+    b.append(left[rows[label]])
+    return np.concatenate(a), np.concatenate(b)
+
+
 def _attach(links: DataFrame, keep: str) -> DataFrame:
     """Point each neighbour of ``a`` at the smallest node around ``a``.
 

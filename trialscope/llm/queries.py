@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
-from trialscope.llm import html, language_model, mixing, neighbours, packing, simhash, toxicity, warc
+from trialscope.llm import embedding_groups, html, language_model, mixing, neighbours, packing, simhash, toxicity, warc
 from trialscope.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.log_probabilities(read_table(spark, data_dir, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors with their near copies under the same label."""
+    return embedding_groups.linked(read_table(spark, data_dir, "embeddings"))

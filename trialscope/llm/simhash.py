@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.llm.components import connected_components
+from trialscope.llm.components import connected_components, spanning_links
 from trialscope.llm.storage import saved
 
 SEED = 42
@@ -69,34 +69,6 @@ def _neighbour_offsets(radius: int) -> list[tuple[int, ...]]:
     return [s for s in steps if sum(map(abs, s)) <= radius and s >= (0, 0, 0, 0)]
 
 
-def _tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join every pair of close fingerprints of two tiles, directly
-    or through others: at most one per fingerprint and side, not one per pair."""
-    near = np.bitwise_count(left[:, None] ^ right[None, :]) <= radius
-    rows = np.flatnonzero(near.any(axis=1))
-    if not len(rows):
-        return left[:0], right[:0]
-    near = near[rows]
-    first = near.argmax(axis=1)
-    a, b = [left[rows]], [right[first]]
-    # A column met by several rows links to its first row, which joins those rows.
-    columns = np.flatnonzero(near.any(axis=0))
-    a.append(left[rows[near[:, columns].argmax(axis=0)]])
-    b.append(right[columns])
-    # Rows and columns can still hang together only through other pairs, so
-    # follow component labels over the matrix and join each to its label.
-    label = np.arange(len(rows))
-    while True:
-        column = np.where(near, label[:, None], len(rows)).min(axis=0)
-        lower = np.where(near, column[None, :], len(rows)).min(axis=1)
-        if (lower == label).all():
-            break
-        label = lower
-    a.append(left[rows])
-    b.append(left[rows[label]])
-    return np.concatenate(a), np.concatenate(b)
-
-
 def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within
     ``radius`` bits; ``prints`` has one row per distinct ``fingerprint``."""
@@ -128,8 +100,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         for batch in batches:
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
             for left, right in zip(batch.column(0), batch.column(1), strict=True):
-                sides = (x.values.to_numpy().view(np.uint64) for x in (left, right))
-                found.append(_tile_links(*sides, radius))
+                sides = [x.values.to_numpy().view(np.uint64) for x in (left, right)]
+                found.append(spanning_links(*sides, np.bitwise_count(sides[0][:, None] ^ sides[1]) <= radius))
             a, b = (np.concatenate(x).view(np.int64) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
