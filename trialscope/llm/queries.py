@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
-from trialscope.llm import embedding_groups, html, language_model, mixing, neighbours, packing, simhash, toxicity, warc
+from trialscope.llm import embedding_groups, html, language_model, mixing, neighbours, packing, personal_data, simhash, toxicity, warc
 from trialscope.sources.tables import read_table
 
 
@@ -73,3 +73,11 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors with their near copies under the same label."""
     return embedding_groups.linked(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document, with a digest of the plain ones."""
+    found = personal_data.find(read_table(spark, data_dir, "documents"), ["doc_id"])
+    counts = [personal_data.count_of(F.col("exact"), k).alias(f"n_{k}") for k in personal_data.KINDS]
+    digest = F.sha2(personal_data.listed(F.col("exact")), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
