@@ -21,6 +21,8 @@ from trialscope.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP_ROWS = 256
+# Largest multiplier considered, as a logarithm.
+WIDEST = 64.0
 
 
 def weighted_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, cap: float) -> DataFrame:
@@ -59,7 +61,10 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float, tolerance: float =
     and gets null: all its documents take ``cap`` copies.
     """
     state = saved(
-        targets.select("source", "source_size", "target", F.lit(0.0).alias("tilt"), F.lit(False).alias("done")),
+        targets.select(
+            "source", "source_size", "target", F.lit(0.0).alias("tilt"), F.lit(False).alias("done"),
+            F.lit(-WIDEST).alias("low"), F.lit(WIDEST).alias("high"),
+        ),
         "balance",
     )
     while not state.where("not done").isEmpty():
@@ -74,19 +79,26 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float, tolerance: float =
         gap = F.col("target") - F.col("reached")
         full = F.col("target") >= F.col("source_size") * cap * (1 - tolerance)
         close = F.abs(gap) <= F.col("target") * tolerance
-        # Far from the optimum a full step could overshoot; two e-folds bound it.
-        step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), gap / F.greatest("slope", F.lit(1e-300))))
+        # The optimum stays between the last tilts with too few and too many
+        # words; a Newton step (on logarithms) that leaves them is cut to the middle.
+        low = F.when(gap > 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(gap > 0, F.col("high")).otherwise(F.col("tilt"))
+        step = F.try_divide(F.ln(F.try_divide("target", "reached")) * F.col("reached"), "slope")
+        newton = F.col("tilt") + step
+        tilt = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
         state = saved(
             state.join(sums, F.col("source").eqNullSafe(F.col("of")), "left").select(
                 "source",
                 "source_size",
                 "target",
-                F.when(full, None).when(F.col("done") | close, F.col("tilt")).otherwise(F.col("tilt") + step).alias("tilt"),
+                F.when(full, None).when(F.col("done") | close, F.col("tilt")).otherwise(tilt).alias("tilt"),
                 F.coalesce(F.col("done") | full | close | (F.col("target") <= 0), F.lit(True)).alias("done"),
+                low.alias("low"),
+                high.alias("high"),
             ),
             "balance",
         )
-    return state.drop("done")
+    return state.drop("done", "low", "high")
 
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
