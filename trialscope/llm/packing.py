@@ -7,7 +7,7 @@ widened gap more tightly.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,45 +17,41 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from trialscope.llm.storage import saved
 
 END = b"\0\0\0\0"
+# Where byte-level BPE files of this kind split a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 20_000
 
 
-class WordEncoder(dict):
-    """Token ids (little-endian unsigned 32-bit) of a text by a byte-level BPE.
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoding:
+    """The byte-level BPE of a tokenizer file, as ranks.
 
-    Such a tokenizer always starts a new token at a space before a letter or
-    digit, so the stretches between those places are encoded once and reused.
+    It gives the ids of the tokenizer that the file describes, several times as
+    fast.  Strings of special tokens in a text become these tokens.
     """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {x["content"]: x["id"] for x in stored["added_tokens"]}
+    # Such files write bytes that are no visible Latin-1 character as others, from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [x for x in range(256) if x not in visible]
+    byte_of = {chr(x): x for x in visible} | {chr(256 + i): x for i, x in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, k)): v for k, v in stored["model"]["vocab"].items() if k not in special}
+    return Encoding("stored", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
-    LIMIT = 400_000
-    BREAK = re.compile(r" (?=\w)")
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def ids(self, text: str) -> bytes:
-        first, *rest = self.BREAK.split(text)
-        new = list(set(rest).difference(self))
-        if len(self) + len(new) > self.LIMIT:
-            self.clear()
-            new = list(set(rest))
-        if new:
-            self.update(zip(new, self._encode([" " + x for x in new]), strict=True))
-        return b"".join(self._encode([first]) + [self[x] for x in rest])
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def token_ids(text: str, path: str) -> list[int]:
+    """Ids of a text by the tokenizer file at ``path``."""
+    try:
+        return encoder(path).encode(text, allowed_special="all")
+    except ValueError:  # a run of a million spaces is beyond its pattern matcher
+        return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
@@ -69,11 +65,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFra
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).ids
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + END
+                ids = np.array(token_ids(text.as_py() or "", tokenizer), "<u4").tobytes() + END
                 total = len(ids) // 4
                 start = piece = 0
                 while start < total:
