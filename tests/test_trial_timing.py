@@ -175,3 +175,16 @@ def test_conversion_by_activation_week(spark):
     # A activated on day 3 and D on day 6 (week 0), E on day 9 (week 1);
     # B and C never.
     assert rows == {0: (2, 1, 0.5), 1: (1, 1, 1.0), None: (2, 0, 0.0)}
+
+
+def test_retention_counts_only_adopters_whose_trial_covers_the_week(spark):
+    rows = [
+        ("A", "X", at(0), "true", None, START, END),
+        ("A", "X", at(22), "true", None, START, END),
+        # A trial of 14 days cannot show a use three weeks after the first.
+        ("B", "X", at(1), "true", None, START, at(14)),
+        ("B", "X", at(8), "true", None, START, at(14)),
+    ]
+    ev = cleaning.clean_events(spark.createDataFrame(rows, SCHEMA), "lenient")
+    got = {r.weeks_since_first_use: (r.adopters, r.retained_orgs) for r in timing.activity_retention_by_trial_week(ev).collect()}
+    assert got == {1: (2, 1), 3: (1, 1)}

@@ -106,25 +106,31 @@ def activity_count_matrix(ev: DataFrame, vocabulary: list[str] | None = None) ->
     )
 
 
+def distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """``names`` as column names that differ in more than case from each other
+    and from ``taken``: a later one gets the first free number as suffix."""
+    used, found = {t.lower() for t in taken}, []
+    for name in names:
+        own, number = name, 2
+        while own.lower() in used:
+            own, number = f"{name}_{number}", number + 1
+        used.add(own.lower())
+        found.append(own)
+    return found
+
+
 def org_features_wide(ev: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
     """The wide feature table: base columns, one count column per activity
     (named by the activity) and one ``did__<activity>`` flag per activity,
-    then ``module_breadth``; columns sorted by activity name.  The base
+    then ``module_breadth``; columns sorted by activity name.  Activities whose
+    names differ only in case, or equal a base column's, get a number.  The base
     columns and the count map come from one aggregation of the
     (organization, activity) profile, so the events are read once."""
     vocab = vocabulary if vocabulary is not None else activity_vocabulary(ev)
     joined = _org_rollup(org_activity_profile(ev, "event_date"), with_counts=True).select(
         "*", F.col("unique_activities").alias("module_breadth")
     )
-    cnt = [
-        F.coalesce(F.element_at(F.col("counts"), F.lit(v)), F.lit(0)).cast("long").alias(v)
-        for v in vocab
-    ]
-    did = [
-        (F.coalesce(F.element_at(F.col("counts"), F.lit(v)), F.lit(0)) > 0).cast("int").alias(f"did__{v}")
-        for v in vocab
-    ]
-    return joined.select(
+    base = [
         "organization_id",
         "converted",
         "trial_start",
@@ -133,6 +139,14 @@ def org_features_wide(ev: DataFrame, vocabulary: list[str] | None = None) -> Dat
         "total_events",
         "unique_activities",
         "active_days",
+    ]
+    vocab = sorted(vocab)
+    names = distinct_names(vocab + [f"did__{v}" for v in vocab], [*base, "module_breadth"])
+    uses = [F.coalesce(F.element_at(F.col("counts"), F.lit(v)), F.lit(0)) for v in vocab]
+    cnt = [n.cast("long").alias(name) for n, name in zip(uses, names, strict=False)]
+    did = [(n > 0).cast("int").alias(name) for n, name in zip(uses, names[len(vocab) :], strict=True)]
+    return joined.select(
+        *base,
         *cnt,
         *did,
         "module_breadth",

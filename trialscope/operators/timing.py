@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.functions.parsing import fractional_days_between
+from trialscope.functions.parsing import fractional_days_between, whole_days_between
 from trialscope.operators.quantiles import exact_medians
 
 
@@ -79,8 +79,8 @@ def first_use_summary(uses: DataFrame) -> DataFrame:
 def activity_retention_by_trial_week(ev: DataFrame, week_days: int = 7) -> DataFrame:
     """Per activity, organization label and weeks since an organization's
     first use of the activity (1 and later, weeks observed only): its
-    adopters, those using it again in that week and their share, to tell
-    one-off trials of a feature from habits.
+    adopters whose trial covers that week, those using it again in it and their
+    share, to tell one-off trials of a feature from habits.
 
     Trial weeks are ``floor(trial_day / week_days)``.  Each (organization,
     activity) keeps the set of weeks it was used in, bounded by the trial
@@ -88,19 +88,23 @@ def activity_retention_by_trial_week(ev: DataFrame, week_days: int = 7) -> DataF
     maximum, taken by a window over the (organization, activity) rows."""
     week = F.floor(F.col("trial_day") / F.lit(week_days)).cast("int")
     used = ev.groupBy("organization_id", "activity_name").agg(
-        F.collect_set(week).alias("weeks"), F.max("converted").alias("converted")
+        F.collect_set(week).alias("weeks"),
+        F.max("converted").alias("converted"),
+        F.max(F.floor(whole_days_between("trial_start", "trial_end") / week_days)).cast("int").alias("last"),
     )
     org = Window.partitionBy("organization_id")
-    labelled = used.select("activity_name", "weeks", F.max("converted").over(org).alias("converted"))
+    labelled = used.select(
+        "activity_name", "weeks", F.max("converted").over(org).alias("converted"), F.max("last").over(org).alias("last")
+    )
     first = F.array_min("weeks")
-    offsets = labelled.select(
-        "activity_name", "converted", F.explode(F.transform("weeks", lambda w: w - first)).alias("k")
+    covered = labelled.where(F.col("last") > first).select(
+        "activity_name", "converted", "weeks", first.alias("first"), F.explode(F.sequence(F.lit(1), F.col("last") - first)).alias("k")
     )
-    counts = offsets.groupBy("activity_name", "converted", "k").agg(F.count(F.lit(1)).alias("orgs"))
-    adopters = F.max(F.when(F.col("k") == 0, F.col("orgs"))).over(Window.partitionBy("activity_name", "converted"))
+    again = F.array_contains("weeks", F.col("first") + F.col("k"))
     return (
-        counts.select("*", adopters.alias("adopters"))
-        .where(F.col("k") >= 1)
+        covered.groupBy("activity_name", "converted", "k")
+        .agg(F.count(F.lit(1)).alias("adopters"), F.count_if(again).alias("orgs"))
+        .where(F.col("orgs") > 0)
         .select(
             "activity_name",
             "converted",

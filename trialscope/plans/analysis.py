@@ -276,7 +276,7 @@ def trial_day_activity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_day_activity_rate_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate share of the cohort active per trial day."""
-    return descriptive.trial_day_activity_rate_approx(inputs.lenient_events(spark, data_dir))
+    return descriptive.trial_day_activity_rate_approx(inputs.lenient_events(spark, data_dir, dedupe=False))
 
 
 def activity_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def top_activities_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct organizations per activity."""
-    return descriptive.activity_reach_approx(inputs.lenient_events(spark, data_dir))
+    return descriptive.activity_reach_approx(inputs.lenient_events(spark, data_dir, dedupe=False))
 
 
 def module_adoption_by_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -310,15 +310,22 @@ RETENTION = f"""
     with ev as ({LENIENT_EVENTS}),
     labels as (select organization_id, max(converted) as converted from ev group by 1),
     weeks as (select distinct organization_id, activity_name, cast(floor(trial_day / 7) as integer) as w from ev),
+    ends as (
+        select organization_id, max(floor(floor((epoch_us(trial_end) - epoch_us(trial_start)) / 86400000000) / 7)) as last
+        from ev group by 1),
     firsts as (select organization_id, activity_name, min(w) as w0 from weeks group by 1, 2),
     offs as (
         select w.activity_name, l.converted, w.w - f.w0 as k
         from weeks w join firsts f using (organization_id, activity_name) join labels l using (organization_id)),
     counts as (select activity_name, converted, k, count(*) as n from offs group by 1, 2, 3),
-    base as (select activity_name, converted, n as adopters from counts where k = 0)
+    base as (
+        select f.activity_name, l.converted, c.k, count(*) as adopters
+        from firsts f join labels l using (organization_id) join ends e using (organization_id)
+        join (select distinct k from counts where k >= 1) c on f.w0 + c.k <= e.last
+        group by 1, 2, 3)
     select c.activity_name, c.converted, cast(c.k as integer) as weeks_since_first_use,
            b.adopters, c.n as retained_orgs, c.n / b.adopters as retention_rate
-    from counts c join base b using (activity_name, converted) where c.k >= 1"""
+    from counts c join base b using (activity_name, converted, k) where c.k >= 1"""
 
 ACTIVATION_WEEK = f"""
     with ev as ({STRICT_EVENTS}),

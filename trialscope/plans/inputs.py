@@ -37,8 +37,8 @@ def strict_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(trial_events(spark, data_dir), "strict")
 
 
-def lenient_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_events(trial_events(spark, data_dir), "lenient")
+def lenient_events(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    return clean_events(trial_events(spark, data_dir), "lenient", dedupe)
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.config import DEFAULTS, run_dir
+from trialscope.config import DEFAULTS, shared_dir
 from trialscope.operators import bootstrap, cleaning, descriptive, drivers, features, goals, models, segments
 from trialscope.plans import inputs
 from trialscope.plans.landing import _snapshot_path
@@ -35,6 +35,7 @@ DRIVER_TABLES = (
 DESCRIPTIVE_TABLES = (
     "descriptive_summary_metrics",
     "org_level_metrics",
+    "module_usage_flags",
     "module_adoption_by_conversion",
     "trial_day_activity_rate",
     "conversion_by_module_breadth",
@@ -45,7 +46,12 @@ DESCRIPTIVE_TABLES = (
     "time_to_convert_histogram",
     "conversion_by_activation",
 )
-ORG_GRAIN_TABLES = ("org_goals_and_activation", "org_level_metrics", "time_to_convert_distribution")
+ORG_GRAIN_TABLES = ("org_goals_and_activation", "org_level_metrics", "module_usage_flags", "time_to_convert_distribution")
+
+
+def report_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which each run of a job replaces the last one's reports."""
+    return f"{shared_dir(spark)}/trialscope/reports/{job}"
 
 
 def driver_tables(spark: SparkSession, data_dir: str, settings=DEFAULTS) -> tuple[dict[str, DataFrame], dict[str, float | None]]:
@@ -98,6 +104,7 @@ def descriptive_tables(spark: SparkSession, data_dir: str, settings=DEFAULTS) ->
     tables = {
         "descriptive_summary_metrics": descriptive.descriptive_summary_metrics(metrics),
         "org_level_metrics": metrics,
+        "module_usage_flags": features.module_usage_flags(ev, mods),
         "module_adoption_by_conversion": features.module_adoption_by_conversion(ev, mods).orderBy("module", "converted"),
         "trial_day_activity_rate": descriptive.trial_day_activity_rate(ev),
         "conversion_by_module_breadth": descriptive.conversion_by_module_breadth(metrics),
@@ -129,7 +136,7 @@ def driver_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run the whole conversion-driver job, write its report tables (and the
     model AUCs) and return the goal summary.  Strict cleaning fails before
     anything is written if a label is invalid."""
-    out = out_dir or run_dir(spark, "driver_analysis")
+    out = out_dir or report_dir(spark, "driver_analysis")
     tables, aucs = driver_tables(spark, data_dir)
     write_tables(spark, tables, out)
     auc_rows = spark.createDataFrame(sorted(aucs.items()), "metric string, value double")
@@ -155,7 +162,7 @@ def driver_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole descriptive job, write its report tables and return
     the eight headline KPIs."""
-    out = out_dir or run_dir(spark, "descriptive_report")
+    out = out_dir or report_dir(spark, "descriptive_report")
     tables = descriptive_tables(spark, data_dir)
     write_tables(spark, tables, out)
     return spark.read.option("header", True).schema("metric string, value double").csv(
@@ -165,7 +172,7 @@ def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every report table of both jobs as headed CSV and list them."""
-    out = out_dir or run_dir(spark, "report_tables")
+    out = out_dir or report_dir(spark, "report_tables")
     driver, _ = driver_tables(spark, data_dir)
     descriptive_only = descriptive_tables(spark, data_dir)
     descriptive_only.pop("time_to_convert_histogram")

@@ -15,17 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, base_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of catalog table ``name`` and swap the
-    catalog entry to it.
+    """Write ``df`` as a new version of ``name`` and let the catalog's view of
+    that name show it.
 
     Each call writes a fresh folder, so readers of the previous version are
     never disturbed mid-write and a failed write leaves the old version in
-    place; only the catalog swap happens after the data is committed.
-    Returns the published table.
+    place; the view is replaced in one catalog call after the data is
+    committed.  Returns the published table.
     """
     base = base_dir or f"{shared_dir(spark)}/trialscope/tables"
     location = f"{base}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{location}`")
     return spark.table(name)

@@ -34,24 +34,27 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, name_glob: str | None = None, max_files: int = 1) -> DataFrame:
-    """Parquet files arriving below ``path`` as a stream, ``max_files`` per
-    micro-batch in arrival order; ``name_glob`` picks files by name."""
+def file_stream(spark: SparkSession, path: str, schema: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Parquet files arriving below ``path`` as a stream; ``name_glob`` picks
+    files by name.  A micro-batch takes all new files, or the ``max_files``
+    that arrived first."""
     use_utc(spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(path)
 
 
-def landing_stream(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Landing deliveries (seven text columns plus ``loaded_at``)."""
-    return file_stream(spark, path, LANDING_SCHEMA, name_glob)
+    return file_stream(spark, path, LANDING_SCHEMA, name_glob, max_files)
 
 
-def export_stream(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
+def export_stream(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """A raw export (seven text columns) as a stream."""
-    return file_stream(spark, path, RAW_SCHEMA, name_glob)
+    return file_stream(spark, path, RAW_SCHEMA, name_glob, max_files)
 
 
 def source_columns(stream: DataFrame) -> DataFrame:
