@@ -22,6 +22,8 @@ LOCAL, LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 # A part of an address, 0 to 255.
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 40
+# Logarithm of the odds from which a proposed span counts: split votes do not.
+LEAST_ODDS = log(1.5)
 
 
 @dataclass(frozen=True)
@@ -185,7 +187,7 @@ def train(counts: dict[int, int], steps: int = 400) -> list[float]:
 
 def _accepted(weights: list[float]) -> list[int]:
     given = {v: [1, *((-1, 1, 0)[x] for x in _split(v))] for v in (9 * a + 3 * b + c for a, b, c in product((0, 1), (0, 1), (1, 2)))}
-    return [v for v, xs in given.items() if sum(w * x for w, x in zip(weights, xs, strict=True)) > 0]
+    return [v for v, xs in given.items() if sum(w * x for w, x in zip(weights, xs, strict=True)) > LEAST_ODDS]
 
 
 def _overlaps(span: Column, others: Iterable[Column]) -> Column:
