@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trialscope.llm.storage import saved
 
 ORDER = 2
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_500_000
 RANGE_NGRAMS = 2_000_000
 # What seen words give up for unknown ones, of each count.
 DISCOUNT = 0.5
@@ -164,24 +164,25 @@ def count_ngrams(chunks: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def traverse(lengths: list[int], arcs: list[list[float]], failures: list[list[float]]) -> list[float]:
+def traverse(lengths: np.ndarray, arcs: list[np.ndarray], failures: list[np.ndarray]) -> list[float]:
     """Sum of weights along each text, read once from left to right.
 
     ``arcs[k][i]`` is the weight of reading token ``i`` from a state of ``k``
     words, NaN where there is no such arc; ``failures[k][i]`` that of giving up
     the state's oldest word there.
     """
-    totals, i = [], 0
-    for length in lengths:
+    totals, start = [], 0
+    for length in lengths.tolist():
+        reads, gives = ([x[start : start + length].tolist() for x in side] for side in (arcs, failures))
         total, state = 0.0, 0
-        for i in range(i, i + length):
-            while (weight := arcs[state][i]) != weight:
-                total += failures[state][i]
+        for i in range(length):
+            while (weight := reads[state][i]) != weight:
+                total += gives[state][i]
                 state -= 1
             total += weight
             state = min(state + 1, ORDER - 1)
         totals.append(total)
-        i += 1
+        start += length
     return totals
 
 
@@ -210,18 +211,18 @@ def log_probabilities(docs: DataFrame, trains: Column) -> DataFrame:
         base = np.log10((seen + 0.1) / (trained + 0.1 * (distinct + 1)))
         unknown = max(DISCOUNT * distinct, 1) / max(trained, 1)
         weight = np.where(seen > 0, (seen - DISCOUNT) / max(trained, 1), unknown)
-        arcs, failures = [np.log10(weight).tolist()], [[]]
+        arcs, failures = [np.log10(weight)], [weight[:0]]
         for order in range(1, ORDER):
             before, longer = np.roll(seen, 1), chunk.seen(order)
             failure = (1 + before) ** -FAILURE
             weight = failure * weight + (1 - failure) * longer / np.maximum(before, 1)
-            arcs.append(np.where(longer > 0, np.log10(weight), np.nan).tolist())
-            failures.append(np.where(chunk.place >= order, np.log10(failure), 0.0).tolist())
+            arcs.append(np.where(longer > 0, np.log10(weight), np.nan))
+            failures.append(np.where(chunk.place >= order, np.log10(failure), 0.0))
             seen = longer
         known = np.add.reduceat(chunk.seen(0) > 0, starts, dtype=np.int64)
         columns = [
             row["doc_ids"], chunk.lengths, known, np.full(len(starts), trained), np.add.reduceat(base, starts),
-            traverse(chunk.lengths.tolist(), arcs, failures),
+            traverse(chunk.lengths, arcs, failures),
         ]
         kinds = [*[pa.int64()] * 4, *[pa.float64()] * 2]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
