@@ -106,6 +106,15 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(empty(spark)).isEmpty()
 
 
+def test_mix_settles_long_documents(spark):
+    lengths = [30_000 + i % 3 for i in range(10)] + [40 + i % 5 for i in range(2550)]
+    rows = [(i, "w " * n, "en", "mixed", 0, "") for i, n in enumerate(lengths)]
+    got = mixing.mix(spark.createDataFrame(rows, DOCS), share=0.4).toPandas()
+    assert abs((got["copies"] * got["size"]).sum() - got["target"][0]) <= 40
+    assert got["copies"][got["size"] >= 30_000].sum() == 4
+    assert 0.35 < got["copies"][got["size"] < 30_000].mean() < 0.45
+
+
 def test_language_model_base_and_gain(spark):
     texts = ["the cat sat on the mat"] * 6 + ["The dog sat on a log", "unheard words only", "the cat sat on the mat"]
     table = docs(spark, texts)

@@ -5,17 +5,19 @@ stay closest (in relative entropy, weighted by size) to the prior rates.  The
 dual has one multiplier per source and is convex; its Newton steps run over
 sums grouped by source and prior, so documents are read once.  A document's
 rate is its prior times the exponential of its source's multiplier, at most
-``cap``, and is then rounded to whole copies.
+``cap``, and is then rounded to whole copies, long documents first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trialscope.llm.storage import saved
 
@@ -101,42 +103,101 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float, tolerance: float =
     return state.drop("done", "low", "high")
 
 
+def _settle(table: pa.Table) -> pa.Table:
+    """Whole numbers of extra copies (``taken``) for each size in one source.
+
+    Longest first, each size passes what rounding leaves over to the next.  What
+    the next size is too short to settle is spread over all shorter documents
+    by the words that they can still give or take.
+    """
+    table = table.sort_by([("size", "descending")])
+    sizes, documents, parts = (table[c].to_numpy() for c in ("size", "open", "part"))
+    wanted = sizes * parts
+    room = sizes * documents - wanted
+    wanted_left, room_left = (np.cumsum(x[::-1])[::-1] for x in (wanted, room))
+    taken, owed, spread = np.zeros(len(sizes), np.int64), 0.0, 0.0
+    for i in np.flatnonzero(documents):
+        if abs(owed) > sizes[i]:
+            owed, spread = 0.0, spread + owed
+        able, left = (room[i], room_left[i]) if spread > 0 else (wanted[i], wanted_left[i])
+        now = spread * able / left
+        spread -= now
+        owed += now + wanted[i]
+        taken[i] = min(max(round(owed / sizes[i]), 0), documents[i])
+        owed -= taken[i] * sizes[i]
+    return table.select(["source", "size"]).append_column("taken", pa.array(taken))
+
+
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Round rates to copies, carrying each group's shortfall in words to its
-    next, smaller document."""
-    group, owed = None, 0.0
+    """Round rates to copies: an extra one wherever the running sum of the
+    parts above whole copies passes a half."""
+    group, reached = None, 0.0
     for batch in batches:
-        groups, sizes, rates = (batch.column(i).to_pylist() for i in range(3))
+        groups, starts, wholes, parts = (batch.column(i).to_pylist() for i in range(4))
         copies = []
-        for g, size, rate in zip(groups, sizes, rates, strict=True):
+        for g, start, whole, part in zip(groups, starts, wholes, parts, strict=True):
             if g != group:
-                group, owed = g, 0.0
-            whole = int(rate)
-            owed += (rate - whole) * size
-            extra = rate > whole and size > 0 and owed >= size / 2
-            owed -= size * extra
-            copies.append(whole + extra)
-        kept = [batch.column(i) for i in range(3, batch.num_columns)]
+                group, reached = g, start
+            before, reached = reached, reached + part
+            # Sums that differ by rounding errors only must pass the half together.
+            copies.append(whole + math.floor(round(reached, 6) + 0.5) - math.floor(round(before, 6) + 0.5))
+        kept = [batch.column(i) for i in range(4, batch.num_columns)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(copies, np.int64)), *kept], names=["copies", *batch.schema.names[3:]]
+            [pa.array(np.array(copies, np.int64)), *kept], names=["copies", *batch.schema.names[4:]]
         )
 
 
+def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, where nulls are equal."""
+    named = right.withColumnsRenamed({k: f"{k}_" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
+    return left.join(named, on).drop(*(f"{k}_" for k in keys))
+
+
+def _rounding(rated: DataFrame) -> DataFrame:
+    """How each group (``source``, ``size``, ``place``) rounds its documents.
+
+    Documents of one source and size are alike for the target.  So the number of
+    extra copies is settled by size, of which a source has few, and then dealt
+    out within the size.  Parts grow towards 1 (``grown``) or shrink towards 0
+    (``shrunk``) to add up to that number; ``start`` is their sum in the groups before.
+    """
+    size = ["source", "size"]
+    open_part = F.when(F.col("part") > 0, 1).otherwise(0)
+    groups = saved(rated.groupBy(*size, "place").agg(F.sum(open_part).alias("open"), F.sum("part").alias("part")), "groups")
+    sizes = saved(groups.groupBy(*size).agg(F.sum("open").alias("open"), F.sum("part").alias("part")), "group_sizes")
+    settled = sizes.groupBy("source").applyInArrow(_settle, sizes.select(*size).schema.add("taken", "long"))
+    more, fewer = F.col("taken") > F.col("part"), F.col("taken") < F.col("part")
+    changes = _same(sizes, settled, size).select(
+        *size,
+        F.when(more, F.try_divide(F.col("taken") - F.col("part"), F.col("open") - F.col("part"))).otherwise(0.0).alias("grown"),
+        F.when(fewer, F.try_divide("taken", "part")).otherwise(1.0).alias("shrunk"),
+    )
+    changed = (F.col("part") + F.col("grown") * (F.col("open") - F.col("part"))) * F.col("shrunk")
+    before = Window.partitionBy(*size).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return _same(groups, changes, size).select(
+        *size, "place", "grown", "shrunk", F.coalesce(F.sum(changed).over(before), F.lit(0.0)).alias("start")
+    )
+
+
 def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     share: float = 1.5,
     cap: float = 2.0,
     prior: str | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Copies of each document for a mix with set shares of the sources.
 
     Returns, per row of ``docs``, ``doc_id``, ``size`` (its words; 0 for a null
-    text), ``source_size``, ``target`` and ``copies``, with at most ``cap``
-    (rounded up) copies.  ``prior`` names a column of positive prior rates; null
-    or missing priors are 1.  A null source is a source of its own.  Rounding
-    follows ids and sizes, not the order of rows, so reruns agree; a source misses its target
-    by about half of its smallest documents per 256 rows.
+    text), ``source_size``, ``target``, ``copies`` and the columns in ``keep``,
+    with at most ``cap`` (rounded up) copies.  ``prior`` names a column of positive
+    prior rates; null or missing priors are 1.  A null source is a source of its
+    own.  Rounding follows ids, texts and sizes, not the order of rows, so reruns
+    agree.  Long documents are settled first and shorter ones make up for them: a
+    source misses its target by about half of its shortest document, or by what
+    its shorter documents cannot make up for.
     """
     rate = F.coalesce(F.col(prior).cast("double"), F.lit(1.0)) if prior else F.lit(1.0)
     sized = saved(
@@ -145,25 +206,36 @@ def mix(
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             rate.alias("prior"),
+            F.xxhash64("doc_id", "text").alias("order"),
+            *keep,
         ),
         "sizes",
     )
-    cells = saved(
-        sized.groupBy("source", "prior").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "cells"
-    )
+    cells = saved(sized.groupBy("source", "prior").agg(F.sum("size").alias("size")), "cells")
     sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
     tilts = balance(cells, weighted_targets(sources, weights, share, cap), cap)
-    counted = cells.groupBy("source").agg(F.ceil(F.sum("documents") / GROUP_ROWS).alias("groups"))
-    plan = saved(
-        tilts.join(counted.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of"),
-        "plan",
-    ).withColumnRenamed("source", "of")
-    spread = (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rate", F.coalesce(F.least(F.lit(cap), F.round(F.col("prior") * F.exp("tilt"), 9)), F.lit(cap)))
-        .withColumn("group", F.xxhash64("source", F.pmod(F.xxhash64("doc_id"), "groups")))
+    places = saved(sized.groupBy("source", "size").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("places")), "places")
+    rate = F.coalesce(F.least(F.lit(cap), F.round(F.col("prior") * F.exp("tilt"), 9)), F.lit(cap))
+    rated = saved(
+        _same(_same(sized, places, ["source", "size"]), tilts, ["source"])
+        .withColumn("rate", rate)
+        .withColumn("whole", F.floor("rate"))
+        .withColumn("part", F.when(F.col("size") > 0, F.col("rate") - F.col("whole")).otherwise(0.0))
+        .withColumn("place", F.pmod("order", "places"))
+        .drop("prior", "places", "tilt", "rate"),
+        "rates",
+    )
+    key = ["source", "size", "place"]
+    changed = (F.col("part") + F.col("grown") * (1 - F.col("part"))) * F.col("shrunk")
+    ordered = (
+        _same(rated, saved(_rounding(rated), "rounding"), key)
+        .withColumn("part", F.when(F.col("part") > 0, changed).otherwise(0.0))
+        .withColumn("group", F.xxhash64(F.col("source").isNull(), *key))
+        .repartition("group")
+        .sortWithinPartitions("group", "order", "part")
     )
-    ordered = spread.repartition("group").sortWithinPartitions("group", F.desc("size"), F.xxhash64("doc_id"), "doc_id")
-    return ordered.select("group", "size", "rate", "doc_id", F.col("size").alias("words"), "source_size", "target").mapInArrow(
-        _copies, "copies long, doc_id long, words long, source_size long, target double"
-    ).select("doc_id", F.col("words").alias("size"), "source_size", "target", "copies")
+    result = ["doc_id", "size", "source_size", "target", *keep]
+    schema = ordered.select(*result).schema
+    return ordered.select("group", "start", "whole", "part", *result).mapInArrow(
+        _copies, StructType([StructField("copies", LongType()), *schema])
+    ).select(*result[:4], "copies", *keep)
