@@ -30,6 +30,20 @@ def test_main_text_follows_the_host(spark):
     assert html.main_text(spark.createDataFrame([], PAGES)).isEmpty()
 
 
+def texts(spark, pages):
+    rows = [(i, f"https://h{i}.example/", page, None) for i, page in enumerate(pages)]
+    return [r.text for r in html.main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_main_text_takes_the_whole_article(spark):
+    long = "walk " * 40
+    assert texts(spark, [
+        f'<article><h1>Title</h1><div class="entry"><p>Lead</p><div class="text"><p>{long}</div></div></article><div>x</div>',
+        f'<body><section><div class="intro">Intro</div><div class="body"><p>{long}</div></section><div>x</div>',
+        f'<body><div><div class="body"><p>{long}</div><ul><li><a>Other page</a></ul></div>',
+    ]) == [f"Title Lead {long}".strip(), f"Intro {long}".strip(), long.strip()]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     texts = ["é" * 30_000, "same " * 40, "same " * 40, "short", "short", None, ""]
     rows = [(i, f"https://h.example/ü {i}", t, None) for i, t in enumerate(texts)]

@@ -2,7 +2,8 @@
 
 Pages of one host share a template.  Each page scores its containers by the
 text they hold and votes for the path of the best one, written as tags and
-classes without numbers.  The text is then taken from the paths that won on the
+classes without numbers.  The vote widens to the whole article around that
+container.  The text is then taken from the paths that won on the
 page's host, so that a page with a short article and long notices still gives
 its article.
 """
@@ -40,6 +41,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead tfoot pre blockquote ul ol dl table".split())
 ENDED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr td th"}
 MAIN = frozenset({"article", "main"})
+# Elements that can hold a whole page, marginal parts included.
+FRAMES = frozenset({"", "html", "body", "form"})
 ASIDE_TAGS = frozenset({"nav", "footer", "aside", "form", "head", "dialog", "menu"})
 # Words in classes, ids and roles of page parts that are not the article.
 ASIDE_WORDS = frozenset(
@@ -101,8 +104,31 @@ class Page:
         self.aside.append(aside)
         opened.append(len(self.tags) - 1)
 
+    def _sizes(self) -> tuple[list[int], list[int]]:
+        """Length of each container's text outside links and in links."""
+        sizes = [0] * len(self.tags), [0] * len(self.tags)
+        for node, linked, text in self.pieces:
+            sizes[linked][node] += len(text.strip())
+        for node in range(len(self.tags) - 1, 0, -1):
+            for size in sizes:
+                size[self.parent[node]] += size[node]
+        return sizes
+
+    def _whole(self, node: int) -> int:
+        """The article around a container: its outermost article element, else
+        its main element, else the highest one that adds no more links than text."""
+        around = [node]
+        while self.parent[around[-1]] >= 0:
+            around.append(self.parent[around[-1]])
+        for tag in ("article", "main"):
+            if found := [i for i in around if self.tags[i] == tag]:
+                return found[-1]
+        plain, linked = self._sizes()
+        wider = [i for i in around if self.tags[i] not in FRAMES and plain[i] - plain[node] >= linked[i] - linked[node]]
+        return wider[-1] if wider and self.tags[node] not in FRAMES else node
+
     def best_path(self) -> str:
-        """Path of the container with the most text outside links."""
+        """Path of the article around the container with the most text outside links."""
         score = [0.0] * len(self.tags)
         for node, linked, text in self.pieces:
             size = len(text.strip()) * (-1 if linked else 1)
@@ -112,7 +138,7 @@ class Page:
                 if node >= 0:
                     score[node] += size * share * (2 if self.tags[node] in MAIN else 1)
                     node = self.parent[node]
-        return self.paths[max(range(len(score)), key=score.__getitem__)]
+        return self.paths[self._whole(max(range(len(score)), key=score.__getitem__))]
 
     def text(self, path: str) -> str:
         """Text of all containers with this path, blocks joined by one space."""
