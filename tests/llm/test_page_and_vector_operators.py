@@ -44,6 +44,16 @@ def test_main_text_takes_the_whole_article(spark):
     ]) == [f"Title Lead {long}".strip(), f"Intro {long}".strip(), long.strip()]
 
 
+def test_main_text_in_forms(spark):
+    long = "walk " * 40
+    search = "<form><label>Find</label> in all pages <input></form>"
+    assert texts(spark, [
+        f"<body><form><nav>Home</nav><article><h1>Title</h1><p>{long}</article><label>Name</label><button>Go</button></form>",
+        f"<body><form><div><p>{long}<p><label>Name</label><select><option>1</select></div></form>",
+        f"<body><div><p>{long}</p>{search}</div>",
+    ]) == [f"Title {long}".strip(), long.strip(), long.strip()]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     texts = ["é" * 30_000, "same " * 40, "same " * 40, "short", "short", None, ""]
     rows = [(i, f"https://h.example/ü {i}", t, None) for i, t in enumerate(texts)]

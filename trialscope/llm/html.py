@@ -43,7 +43,7 @@ ENDED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th":
 MAIN = frozenset({"article", "main"})
 # Elements that can hold a whole page, marginal parts included.
 FRAMES = frozenset({"", "html", "body", "form"})
-ASIDE_TAGS = frozenset({"nav", "footer", "aside", "form", "head", "dialog", "menu"})
+ASIDE_TAGS = frozenset({"nav", "footer", "aside", "head", "dialog", "menu"})
 # Words in classes, ids and roles of page parts that are not the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
@@ -61,9 +61,9 @@ class Page:
     def __init__(self, html: str):
         self.parent, self.tags, self.paths, self.aside = [-1], [""], [""], [False]
         self.pieces: list[tuple[int, bool, str]] = []
-        opened, links, at = [0], 0, 0
+        opened, links, label, at = [0], 0, False, 0
         for found in MARKUP.finditer(html):
-            if found.start() > at and not self.aside[opened[-1]]:
+            if found.start() > at and not label and not self.aside[opened[-1]]:
                 self.pieces.append((opened[-1], links > 0, html[at : found.start()]))
             at = found.end()
             if found["tag"] is None:
@@ -71,7 +71,10 @@ class Page:
             tag = found["tag"].lower()
             if tag in INLINE:
                 links = max(0, links + (-1 if found["end"] else 1)) if tag == "a" else links
+                if tag == "label":
+                    label = not found["end"] and any(self.tags[i] == "form" for i in opened)
                 continue
+            label = False
             self.pieces.append((opened[-1], False, " "))
             if found["end"]:
                 for i in range(len(opened) - 1, 0, -1):
@@ -83,8 +86,10 @@ class Page:
                 if self.tags[opened[-1]] == "p" or self.tags[opened[-1]] in ENDED_BY_NEXT.get(tag, "").split():
                     opened.pop()
                 self._open(opened, tag, found["attributes"])
-        if at < len(html) and not self.aside[opened[-1]]:
+        if at < len(html) and not label and not self.aside[opened[-1]]:
             self.pieces.append((opened[-1], links > 0, html[at:]))
+        if "form" in self.tags:
+            self._drop_marginal_forms()
 
     def _open(self, opened: list[int], tag: str, attributes: str) -> None:
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
@@ -114,6 +119,17 @@ class Page:
                 size[self.parent[node]] += size[node]
         return sizes
 
+    def _drop_marginal_forms(self) -> None:
+        """Drop forms without an article and without most of the page's text."""
+        plain, _ = self._sizes()
+        main = [tag in MAIN and not aside for tag, aside in zip(self.tags, self.aside, strict=True)]
+        for node in range(len(main) - 1, 0, -1):
+            main[self.parent[node]] |= main[node]
+        for node in range(1, len(main)):
+            marginal = self.tags[node] == "form" and not main[node] and 2 * plain[node] <= plain[0]
+            self.aside[node] |= marginal or self.aside[self.parent[node]]
+        self.pieces = [piece for piece in self.pieces if not self.aside[piece[0]]]
+
     def _whole(self, node: int) -> int:
         """The article around a container: its outermost article element, else
         its main element, else the highest one that adds no more links than text."""
