@@ -17,6 +17,7 @@ from trialscope.llm.storage import saved
 from trialscope.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+KEY = ("key_0", "key_1")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,16 +26,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.score(docs.select(COLUMNS), model).where("predicted = 0").select(COLUMNS)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group.
+def with_key(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their whole content, as ids can be missing or repeated."""
+    content = [*(F.col(c).isNull() for c in COLUMNS), *COLUMNS]
+    return docs.select(*COLUMNS, *(F.xxhash64(F.lit(i), *content).alias(k) for i, k in enumerate(KEY)))
+
+
+def repeated(keyed: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each document as often as ``copies`` has it for its key.
 
-    Of rows repeated under one id the first by content stays; rows without an
-    id cannot stand for a group and go.
+    Rows that are alike in all columns share one number of copies.
     """
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS[1:]))
-    kept = docs.select(COLUMNS).join(first, "doc_id").withColumn("place", F.row_number().over(order))
-    return kept.where("place = 1").select(COLUMNS)
+    alike = Window.partitionBy(*KEY).orderBy(*KEY)
+    found = keyed.join(copies, list(KEY)).withColumn("place", F.row_number().over(alike)).where("place = 1")
+    return found.withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))).select(COLUMNS)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group: the one with the smallest id, if any has one."""
+    keyed = with_key(docs)
+    return repeated(keyed, simhash.representatives(keyed, KEY).withColumn("copies", F.lit(1).cast("long")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of the sources takes it."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.expr("sequence(1L, copies)").alias("copies"))
-    return docs.select(COLUMNS).join(copies, "doc_id").withColumn("copy", F.explode("copies")).select(COLUMNS)
+    keyed = with_key(docs)
+    copies = mixing.mix(keyed, keep=KEY).groupBy(*KEY).agg(F.sum("copies").alias("copies"))
+    return repeated(keyed, copies.where("copies > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trialscope.llm.components import connected_components, spanning_links
 from trialscope.llm.storage import saved
@@ -44,8 +45,8 @@ def fingerprint(text: str | None, width: int = 3) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` (the 64 bits as a signed long).
+def fingerprints(docs: DataFrame, width: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, its ``fingerprint`` (the 64 bits as a signed long) and the columns in ``keep``.
 
     A null, empty or blank text has fingerprint zero.
     """
@@ -56,10 +57,13 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
                 (fingerprint(t.as_py(), width) for t in batch.column(1)), np.uint64, batch.num_rows
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"]
+                [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]], names=names
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    names = ["doc_id", "fingerprint", *keep]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    schema = StructType([StructField("doc_id", LongType()), StructField("fingerprint", LongType()), *rows.schema[2:]])
+    return rows.mapInArrow(run, schema)
 
 
 def _neighbour_offsets(radius: int) -> list[tuple[int, ...]]:
@@ -108,6 +112,26 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.select("visitor", "own").mapInArrow(run, "a long, b long")
 
 
+def _rooted(distinct: DataFrame, radius: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` that names their group."""
+    roots = connected_components(fingerprint_links(distinct, radius))
+    return distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        *(distinct[c] for c in distinct.columns), F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
+def representatives(docs: DataFrame, key: tuple[str, ...], width: int = 3, radius: int = 3) -> DataFrame:
+    """The ``key`` of one row of each group of near duplicates.
+
+    It is the row with the smallest ``doc_id``, then the smallest key; a row
+    without an id stands for a group in which no row has one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *key)).alias("first")
+    prints = saved(fingerprints(docs, width, key), "fingerprints")
+    distinct = saved(prints.groupBy("fingerprint").agg(first), "distinct_fingerprints")
+    return _rooted(distinct, radius).groupBy("root").agg(F.min("first").alias("first")).select(*(f"first.{k}" for k in key))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints link at ``radius`` bits.
 
@@ -119,10 +143,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFra
     """
     prints = saved(fingerprints(docs, width), "fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = connected_components(fingerprint_links(distinct, radius))
-    grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    grouped = _rooted(distinct, radius)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = saved(grouped.join(smallest, "root").select("fingerprint", "component_id"), "groups")
     return prints.join(groups, "fingerprint").select(
