@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialscope.operators import cleaning, landing
 from trialscope.plans import incremental
+from trialscope.plans import landing as landing_plans
 from trialscope.streaming import common, jobs
 
 COLS = "organization_id string, activity_name string, timestamp string, converted string, converted_at string, trial_start string, trial_end string, loaded_at timestamp"
@@ -73,3 +74,18 @@ def test_incremental_runs_and_rerun(spark, scratch_dir):
     assert got == want
     marks = incremental.committed_marks(spark, table).agg(F.max("mark")).first()[0]
     assert marks == max(r[-1] for b in BATCHES for r in b)
+
+
+def test_merges_build_on_the_last_merge(spark, scratch_dir):
+    def write_events(org):
+        row = (org, "A.x", "2024-01-02 10:00:00", "true", None, S, E)
+        events = spark.createDataFrame([row], COLS.rpartition(",")[0])
+        events.write.mode("overwrite").parquet(f"{scratch_dir}/trial_events.parquet")
+
+    spark.createDataFrame([("goal_a", "A.x")], "goal_name string, activity_name string").write.parquet(f"{scratch_dir}/goal_definitions.parquet")
+    for org in ("o1", "o2"):
+        write_events(org)
+        landing_plans.activation_snapshot_merge(spark, scratch_dir)
+    saved = landing_plans.saved_activation_load(spark, scratch_dir)
+    assert saved.columns == ["organization_id", "converted", "goal_a", "is_activated"]
+    assert sorted(map(tuple, saved.collect())) == [("o1", 1, 1, 1), ("o2", 1, 1, 1)]

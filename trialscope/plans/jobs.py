@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from trialscope.config import DEFAULTS, shared_dir
 from trialscope.operators import bootstrap, cleaning, descriptive, drivers, features, goals, models, segments
 from trialscope.plans import inputs
-from trialscope.plans.landing import _snapshot_path
+from trialscope.plans.landing import latest_activation
 from trialscope.sources.definitions import definition_names
 from trialscope.sources.reports import write_report_csv
-from trialscope.sources.snapshot import read_saved_activation
 from trialscope.sources.tables import publish_table
 
 # Tables written by each job, in writing order.
@@ -114,7 +113,7 @@ def descriptive_tables(spark: SparkSession, data_dir: str, settings=DEFAULTS) ->
         "time_to_convert_distribution": distribution,
         "time_to_convert_histogram": descriptive.time_to_convert_histogram(spark, distribution, settings.histogram_bins),
     }
-    saved = read_saved_activation(spark, _snapshot_path(data_dir))
+    saved = latest_activation(spark, data_dir)
     if saved is not None:
         tables["conversion_by_activation"] = descriptive.conversion_by_activation(saved)
     return tables
