@@ -77,26 +77,25 @@ def activity_vocabulary(ev: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def org_activity_counts(ev: DataFrame) -> DataFrame:
-    """Per organization, a map from activity name to its event count."""
-    return ev.groupBy("organization_id", "activity_name").agg(
-        F.count(F.lit(1)).alias("event_count")
-    ).groupBy("organization_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("activity_name", "event_count"))).alias("counts")
-    )
-
-
-def activity_count_matrix(ev: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
+def activity_count_matrix(ev: DataFrame, block_names: int = 1000) -> DataFrame:
     """Organization x activity event counts, zero-filled, with ``did`` flags,
     in long form: every organization paired with every observed activity.
 
-    Each organization's counts are gathered into one map (bounded by the
-    vocabulary), then expanded against the vocabulary in the same task:
-    no join and no second shuffle."""
-    vocab = vocabulary if vocabulary is not None else activity_vocabulary(ev)
-    names = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    counts = org_activity_counts(ev)
-    long = counts.select("organization_id", "counts", F.explode(names).alias("activity_name"))
+    The names stay a distributed table of any size, in blocks of about
+    ``block_names``.  Each organization meets each block once, with a map of
+    its own counts in that block."""
+    pairs = ev.groupBy("organization_id", "activity_name").agg(F.count(F.lit(1)).alias("event_count")).checkpoint()
+    names = pairs.select("activity_name").distinct()
+    blocks = names.count() // block_names + 1
+    block = F.pmod(F.xxhash64("activity_name"), F.lit(blocks)).alias("block")
+    named = names.groupBy(block).agg(F.collect_list("activity_name").alias("names"))
+    counts = pairs.groupBy("organization_id", block).agg(
+        F.map_from_entries(F.collect_list(F.struct("activity_name", "event_count"))).alias("counts")
+    )
+    grid = pairs.select("organization_id").distinct().crossJoin(named)
+    long = grid.join(counts, ["organization_id", "block"], "left").select(
+        "organization_id", "counts", F.explode("names").alias("activity_name")
+    )
     cnt = F.coalesce(F.element_at(F.col("counts"), F.col("activity_name")), F.lit(0)).cast("long")
     return long.select(
         "organization_id",
