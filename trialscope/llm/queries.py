@@ -8,11 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
-from trialscope.llm import embedding_groups, html, language_model, mixing, neighbours, packing, personal_data, simhash, toxicity, warc
+from trialscope.llm import (
+    embedding_groups,
+    html,
+    language_model,
+    license_scan,
+    mixing,
+    neighbours,
+    packing,
+    periodic_runs,
+    personal_data,
+    phrase_mining,
+    simhash,
+    toxicity,
+    warc,
+)
 from trialscope.sources.tables import read_table
 
 
@@ -81,3 +95,48 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [personal_data.count_of(F.col("exact"), k).alias(f"n_{k}") for k in personal_data.KINDS]
     digest = F.sha2(personal_data.listed(F.col("exact")), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document.
+
+    Plain statements are counted and placed; labels also cover licence notices.
+    """
+    stated = F.filter("matches", lambda m: m.stated)
+    starts = F.transform(stated, lambda m: m.start)
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m.label))), ",")
+
+    return license_scan.scan(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(stated).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(stated).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m.score)), F.lit(0.0)).alias("score"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all runs
+    and of the text without the repeats."""
+    listed = F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("shortness"), r.start.alias("start"), r.period.alias("period"))))
+    return periodic_runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.shortness")).alias("length"),
+        "longest.period",
+        F.expr("-1000 * longest.shortness div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word sequences of each language that keep together best."""
+    return phrase_mining.collocations(read_table(spark, data_dir, "documents"))
