@@ -114,55 +114,47 @@ def suffix_blocks(docs: DataFrame, by: str, most: int) -> DataFrame:
     return docs.select(F.coalesce(by, F.lit("und")).alias("group"), "text").mapInArrow(run, "block binary, samples array<binary>")
 
 
-def frequent_prefixes(columns: np.ndarray, counts: np.ndarray, least: int, kept: list[np.ndarray]) -> list[tuple[int, int, int]]:
+def frequent_prefixes(columns: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """``(row, depth, count)`` of each prefix that ``least`` suffixes share.
 
     ``columns`` holds a suffix a row, numbered word by word, 0 behind its end.
-    The prefixes of the rows ``kept`` are returned whatever their counts.
     """
-    found = []
     most = columns.shape[1]
-
-    def wanted(row: int, depth: int) -> bool:
-        return any((columns[row, :depth] == k[:depth]).all() for k in kept)
-
-    def finish(rows: np.ndarray, depth: int) -> None:
-        """Split a small part by plain sorting."""
+    waiting = [(np.arange(len(counts)), 0)]
+    while waiting:
+        rows, depth = waiting.pop()
+        if counts[rows].sum() < least:
+            continue
+        if len(rows) > SMALL:
+            words = columns[rows, depth]
+            pivot = np.sort(words[:: len(words) // 15])[8]
+            equal = rows[words == pivot]
+            waiting += [(rows[words < pivot], depth), (rows[words > pivot], depth)]
+            if pivot and (count := int(counts[equal].sum())) >= least:
+                yield int(equal[0]), depth + 1, count
+                if depth + 1 < most:
+                    waiting.append((equal, depth + 1))
+            continue
+        # As in other quicksorts, a small part is finished by plain sorting.
         own = columns[rows]
         order = np.lexsort([own[:, i] for i in reversed(range(depth, most))])
         own, rows = own[order], rows[order]
         total = np.append(0, np.cumsum(counts[rows]))
-        new = np.zeros(len(rows), bool)
-        new[0] = True
+        new = np.arange(len(rows)) == 0
         for i in range(depth, most):
             new[1:] |= own[1:, i] != own[:-1, i]
             at = np.flatnonzero(new)
             sums = np.diff(total[np.append(at, len(rows))])
-            for j in np.flatnonzero((own[at, i] > 0) & ((sums >= least) | near)):
-                if sums[j] >= least or wanted(rows[at[j]], i + 1):
-                    found.append((int(rows[at[j]]), i + 1, int(sums[j])))
+            for j in np.flatnonzero((own[at, i] > 0) & (sums >= least)):
+                yield int(rows[at[j]]), i + 1, int(sums[j])
 
-    waiting = [(np.arange(len(counts)), 0)]
-    while waiting:
-        rows, depth = waiting.pop()
-        # Only parts that share the words so far with a kept row can hold one of its prefixes.
-        near = any((columns[rows[0], :depth] == k[:depth]).all() for k in kept) if len(rows) else False
-        if not len(rows) or (not near and counts[rows].sum() < least):
-            continue
-        if len(rows) <= SMALL:
-            finish(rows, depth)
-            continue
-        words = columns[rows, depth]
-        pivot = np.sort(words[:: len(words) // 15])[8]
-        equal = rows[words == pivot]
-        if pivot:
-            count = int(counts[equal].sum())
-            if count >= least or (near and wanted(equal[0], depth + 1)):
-                found.append((int(equal[0]), depth + 1, count))
-                if depth + 1 < most:
-                    waiting.append((equal, depth + 1))
-        waiting += [(rows[words < pivot], depth), (rows[words > pivot], depth)]
-    return found
+
+def shared_prefixes(columns: np.ndarray, counts: np.ndarray, row: int) -> Iterator[tuple[int, int, int]]:
+    """The same for every prefix of one row, whatever its count."""
+    rows = np.arange(len(counts))
+    for depth in range(np.count_nonzero(columns[row])):
+        rows = rows[columns[rows, depth] == columns[row, depth]]
+        yield row, depth + 1, int(counts[rows].sum())
 
 
 def range_counts(suffixes: pa.Array, counts: np.ndarray, least: int) -> list[tuple[tuple[bytes, ...], int]]:
@@ -180,11 +172,12 @@ def range_counts(suffixes: pa.Array, counts: np.ndarray, least: int) -> list[tup
     columns = np.zeros((len(counts), int(pieces.max())), np.int32)
     columns[rows, places] = codes
     columns[np.arange(len(counts)), pieces - 1] = 0  # nothing follows the last space
-    ordered = pc.min_max(suffixes)
-    edges = [columns[pc.index(suffixes, ordered[k]).as_py()].copy() for k in ("min", "max")]
+    columns, ends = columns[:, :-1], pc.min_max(suffixes)
     known = encoded.dictionary.to_pylist()
-    found = frequent_prefixes(columns[:, :-1], counts, least, edges)
-    return [(tuple(known[c - 1] for c in columns[row, :depth]), count) for row, depth, count in found]
+    found = list(frequent_prefixes(columns, counts, least))
+    for end in ("min", "max"):
+        found += shared_prefixes(columns, counts, pc.index(suffixes, ends[end]).as_py())
+    return list({tuple(known[c - 1] for c in columns[row, :depth]): count for row, depth, count in found}.items())
 
 
 def cohesion(a: Column, left: Column, right: Column) -> Column:
