@@ -9,6 +9,7 @@ suffixes are given up.  A phrase that spans ranges is summed over them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -89,16 +90,15 @@ def sorted_suffixes(texts: list[tuple[bytes, bytes]], most: int) -> tuple[pa.Arr
 
 
 def suffix_blocks(docs: DataFrame, by: str, most: int) -> DataFrame:
-    """Sorted suffixes of all texts, in blocks, with ``samples`` at even steps."""
+    """Sorted suffixes of all texts, in blocks, with samples of them at even steps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
             suffixes, counts = sorted_suffixes(texts, most)
-            step = RANGE_SUFFIXES // SAMPLES
-            marks = suffixes.take(pa.array(np.arange(len(suffixes) % step // 2, len(suffixes), step))).to_pylist()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([packed(suffixes, counts)], pa.binary()), pa.array([marks], pa.list_(pa.binary()))], names=["block", "samples"]
-            )
+            data, step = packed(suffixes, counts), RANGE_SUFFIXES // SAMPLES
+            # Each block starts elsewhere, or all would sample the same few words.
+            marks = suffixes.take(pa.array(np.arange(zlib.crc32(data) % step, len(suffixes), step))).to_pylist()
+            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary()), pa.array([marks], pa.list_(pa.binary()))], names=["block", "samples"])
 
         texts, size = [], 0
         for batch in batches:
@@ -205,7 +205,8 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
                     continue
                 at = [0, *(first_at_least(suffixes, b) for b in bounds), len(suffixes)]
                 parts = [(i, packed(suffixes[a:b], counts[a:b])) for i, (a, b) in enumerate(pairwise(at)) if a < b]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names=["range", "block"])
+                ranges, cuts = zip(*parts, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), pa.array(cuts, pa.binary())], names=["range", "block"])
 
     def count(table: pa.Table) -> pa.Table:
         own = pa.concat_tables([unpacked(b.as_py()) for b in table.column("block")]).combine_chunks()
@@ -219,7 +220,7 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
             }
         )
 
-    ranged = blocks.select("block").mapInArrow(cut, "range long, block binary")
+    ranged = blocks.select("block").mapInArrow(cut, "range int, block binary").repartitionById(len(bounds) + 1, F.col("range"))
     parts = ranged.groupBy("range").applyInArrow(count, "lang string, words array<string>, count long")
     return parts.groupBy("lang", "words").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.size("words") == 0))
 
