@@ -16,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +26,33 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 # Tabs separate words like spaces; every mark that ends a piece becomes a line feed.
 PLAIN = bytes(0x20 if b == 9 else 0x0A if b in ENDS else b for b in range(256)).lower()
 CHUNK_BYTES = 1 << 22
-RANGE_SUFFIXES = 1_500_000
+RANGE_SUFFIXES = 1_000_000
 SAMPLES = 8
 SMALL = 1024
-BLOCK = pa.schema([("suffix", pa.large_binary()), ("count", pa.int64())])
+SLICE = 100_000
 
 
 def packed(suffixes: pa.Array, counts: np.ndarray) -> bytes:
-    """Suffixes and how often each occurs, compressed."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, BLOCK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(pa.record_batch([suffixes, pa.array(counts, pa.int64())], schema=BLOCK))
-    return sink.getvalue().to_pybytes()
-
-
-def unpacked(block: bytes) -> pa.Table:
-    """What ``packed`` wrote."""
-    return pa.ipc.open_stream(block).read_all()
+    """Suffixes and how often each occurs, compressed; short blocks stay short."""
+    offsets = np.frombuffer(suffixes.buffers()[1], np.int64)[suffixes.offset :][: len(suffixes) + 1]
+    size = np.array([len(suffixes)], np.int64)
+    numbers = np.concatenate((size, np.diff(offsets), counts)).astype("<u4")
+    return zstandard.compress(numbers.tobytes() + suffixes.buffers()[2][offsets[0] : offsets[-1]].to_pybytes())
+
+
+def unpacked(blocks: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The suffixes and counts of several blocks, one after the other."""
+    lengths, counts, texts = [np.zeros(1, np.int64)], [], []
+    for block in blocks:
+        data = zstandard.decompress(block)
+        size = int.from_bytes(data[:4], "little")
+        numbers = np.frombuffer(data, "<u4", 2 * size, 4)
+        lengths.append(numbers[:size])
+        counts.append(numbers[size:])
+        texts.append(data[8 * size + 4 :])
+    offsets = np.cumsum(np.concatenate(lengths), dtype=np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(texts))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.concatenate(counts).astype(np.int64)
 
 
 def sorted_suffixes(texts: list[tuple[bytes, bytes]], most: int) -> tuple[pa.Array, np.ndarray]:
@@ -157,23 +168,35 @@ def shared_prefixes(columns: np.ndarray, counts: np.ndarray, row: int) -> Iterat
         yield row, depth + 1, int(counts[rows].sum())
 
 
+def numbered_words(suffixes: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    """The words of each suffix as numbers from 1, filled up with 0, and the words."""
+    numbers: dict[bytes, int] = {}
+    parts = []
+    for at in range(0, len(suffixes), SLICE):
+        lists = pc.split_pattern(suffixes[at : at + SLICE], b" ")
+        pieces = np.diff(lists.offsets.to_numpy())
+        encoded = lists.flatten().dictionary_encode()
+        own = np.array([numbers.setdefault(w, len(numbers) + 1) for w in encoded.dictionary.to_pylist()], np.int32)
+        rows = np.repeat(np.arange(len(pieces)), pieces)
+        places = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        columns = np.zeros((len(pieces), int(pieces.max())), np.int32)
+        columns[rows, places] = own[encoded.indices.to_numpy()]
+        columns[np.arange(len(pieces)), pieces - 1] = 0  # nothing follows the last space
+        parts.append(columns[:, :-1])
+    columns = np.zeros((len(suffixes), max(p.shape[1] for p in parts)), np.int32)
+    for i, part in enumerate(parts):
+        columns[i * SLICE : i * SLICE + len(part), : part.shape[1]] = part
+    return columns, list(numbers)
+
+
 def range_counts(suffixes: pa.Array, counts: np.ndarray, least: int) -> list[tuple[tuple[bytes, ...], int]]:
     """Phrases that begin ``least`` of one range's suffixes, with their counts.
 
     What the range's first or last suffix begins with can go on in the next range,
     so these phrases are returned whatever their counts.
     """
-    lists = pc.split_pattern(suffixes, b" ")
-    pieces = np.diff(lists.offsets.to_numpy())
-    encoded = lists.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy() + 1
-    rows = np.repeat(np.arange(len(counts)), pieces)
-    places = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    columns = np.zeros((len(counts), int(pieces.max())), np.int32)
-    columns[rows, places] = codes
-    columns[np.arange(len(counts)), pieces - 1] = 0  # nothing follows the last space
-    columns, ends = columns[:, :-1], pc.min_max(suffixes)
-    known = encoded.dictionary.to_pylist()
+    columns, known = numbered_words(suffixes)
+    ends = pc.min_max(suffixes)
     found = list(frequent_prefixes(columns, counts, least))
     for end in ("min", "max"):
         found += shared_prefixes(columns, counts, pc.index(suffixes, ends[end]).as_py())
@@ -199,9 +222,8 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.column(0):
-                table = unpacked(block.as_py()).combine_chunks()
-                suffixes, counts = table.column(0).chunk(0) if table.num_rows else None, table.column(1).to_numpy()
-                if suffixes is None:
+                suffixes, counts = unpacked([block.as_py()])
+                if not len(suffixes):
                     continue
                 at = [0, *(first_at_least(suffixes, b) for b in bounds), len(suffixes)]
                 parts = [(i, packed(suffixes[a:b], counts[a:b])) for i, (a, b) in enumerate(pairwise(at)) if a < b]
@@ -209,8 +231,7 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
                 yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), pa.array(cuts, pa.binary())], names=["range", "block"])
 
     def count(table: pa.Table) -> pa.Table:
-        own = pa.concat_tables([unpacked(b.as_py()) for b in table.column("block")]).combine_chunks()
-        found = range_counts(own.column(0).chunk(0), own.column(1).to_numpy(), least)
+        found = range_counts(*unpacked(table.column("block").to_pylist()), least)
         names = [p[0] for p, _ in found]
         return pa.table(
             {
