@@ -417,6 +417,122 @@ SNAPSHOT_LOAD = """
            cast(is_activated as integer) as is_activated
     from activation_snapshot"""
 
+_OUTCOMES = f"""
+    select organization_id, max(converted) as converted, min(trial_start) as trial_start, max(converted_at) as converted_at
+    from ({LENIENT_EVENTS}) e group by 1"""
+
+CONVERSION_CURVE = f"""
+    with seen as (select greatest(max("timestamp"), coalesce(max(converted_at), max("timestamp"))) as t from ({LENIENT_EVENTS}) e),
+    o as (
+        select cast(date_trunc('month', trial_start) as date) as cohort_month, converted,
+               greatest(0, cast(floor((epoch_us(case when converted = 1 then converted_at else t end) - epoch_us(trial_start))
+                   / 86400000000.0) as integer)) as day
+        from ({_OUTCOMES}) x, seen where converted = 0 or converted_at is not null),
+    d as (select distinct cohort_month, day from o where converted = 1),
+    r as (
+        select d.cohort_month, d.day, cast(count(*) as bigint) as at_risk,
+               cast(count_if(o.day = d.day and o.converted = 1) as bigint) as converters
+        from d join o on o.cohort_month = d.cohort_month and o.day >= d.day group by 1, 2)
+    select r.*, 1 - (select product(1 - q.converters / q.at_risk) from r q
+                     where q.cohort_month = r.cohort_month and q.day <= r.day) as cumulative_conversion
+    from r"""
+
+TRANSITIONS = f"""
+    with e as (select distinct organization_id, activity_name, "timestamp" as ts from ({LENIENT_EVENTS}) x),
+    t as (
+        select organization_id, activity_name as from_activity, epoch(ts) as at,
+               lead(activity_name) over w as to_activity, epoch(lead(ts) over w) - epoch(ts) as gap
+        from e window w as (partition by organization_id order by ts, activity_name)),
+    k as (select * from t where to_activity is not null),
+    orgs as (
+        select from_activity, to_activity, count(*) as organizations, avg(o.converted) as conversion_rate
+        from (select distinct organization_id, from_activity, to_activity from k) p join ({_OUTCOMES}) o using (organization_id)
+        group by 1, 2)
+    select from_activity, to_activity, cast(count(*) as bigint) as transitions,
+           count(*) / sum(count(*)) over (partition by from_activity) as share,
+           cast(any_value(organizations) as bigint) as organizations, avg(gap) as mean_gap_seconds,
+           any_value(conversion_rate) as conversion_rate
+    from k join orgs using (from_activity, to_activity) group by 1, 2"""
+
+HEALTH_DAILY = f"""
+    with e as (select * from ({LENIENT_EVENTS}) x),
+    b as (select organization_id, min(trial_start) as s, max(trial_end) as t from e group by 1),
+    d as (
+        select organization_id, activity_name, cast(floor((epoch_us("timestamp") - epoch_us(s)) / 86400000000.0) as integer) as day
+        from e join b using (organization_id)),
+    g as (
+        select organization_id, cast(unnest(range(0, cast(floor((epoch_us(t) - epoch_us(s)) / 86400000000.0) as bigint) + 1)) as integer)
+               as trial_day from b)
+    select g.organization_id, trial_day, cast(count(case when day = trial_day then 1 end) as bigint) as events,
+           cast(count(day) as bigint) as events_to_date, cast(count(distinct day) as bigint) as active_days_to_date,
+           cast(count(distinct d.activity_name) as bigint) as activities_to_date,
+           cast((select count(distinct p.goal_name) from goal_definitions p join d q on q.activity_name = p.activity_name
+                 where q.organization_id = g.organization_id and q.day <= g.trial_day) as integer) as goals_completed,
+           cast(trial_day - max(day) as integer) as days_since_active
+    from g left join d on d.organization_id = g.organization_id and day <= trial_day group by 1, 2"""
+
+GOAL_PATHS = f"""
+    with e as (select * from ({STAGED_EVENTS}) x),
+    f as (select organization_id, goal_name, min(event_ts) as reached from e join goal_definitions using (activity_name) group by 1, 2),
+    p as (
+        select organization_id, max(converted) as converted,
+               coalesce((select string_agg(goal_name, ' > ' order by reached, goal_name) from f where f.organization_id = e.organization_id), '') as path,
+               (select count(*) from f where f.organization_id = e.organization_id) as k
+        from e group by organization_id)
+    select path, cast(any_value(k) as integer) as goals_completed, cast(count(*) as bigint) as organizations,
+           cast(sum(converted) as bigint) as converters, avg(converted) as conversion_rate
+    from p group by path"""
+
+OPEN_GAPS = f"""
+    with known as (select {RAW7} from trial_events union all
+                   select {RAW7} from event_landing where loaded_at <= timestamptz '2025-07-01 00:00:00+00'),
+    e as (select * from ({_clean("known")}) c where ts <= timestamp '2025-07-01'),
+    o as (select organization_id, max(trial_end) as trial_end, min(converted_at) as conv, max(ts) as last_event_at from e group by 1),
+    r as (
+        select o.*, (select count(distinct goal_name) from e join goal_definitions using (activity_name)
+                     where e.organization_id = o.organization_id) as k,
+               (select coalesce(list(goal_name order by goal_name), []) from (select distinct goal_name from goal_definitions) g
+                where goal_name not in (select goal_name from e join goal_definitions using (activity_name)
+                                        where e.organization_id = o.organization_id)) as missing_goals
+        from o where trial_end >= timestamp '2025-07-01' and (conv is null or conv > timestamp '2025-07-01'))
+    select organization_id, trial_end,
+           cast(floor((epoch_us(trial_end) - epoch_us(timestamp '2025-07-01')) / 86400000000.0) as integer) as days_left,
+           last_event_at, cast(k as integer) as goals_completed, missing_goals
+    from r where len(missing_goals) > 0"""
+
+ATTRIBUTE_AUDIT = f"""
+    with r as (select {RAW7} from trial_events union all select {RAW7} from event_landing),
+    p as (
+        select lower(trim(organization_id, ' ' || chr(9))) as organization, organization_id,
+               case lower(regexp_replace(converted, '^\\s+|\\s+$', '', 'g')) when 'true' then 1 when 'false' then 0 end as y,
+               try_strptime(trial_start, {TS}) as s, try_strptime(trial_end, {TS}) as e, try_strptime(converted_at, {TS}) as c
+        from r where organization_id is not null),
+    k as (
+        select organization, cast(count(*) as bigint) as row_count, count(distinct organization_id) as spellings,
+               count(distinct y) as labels, count(distinct s) as trial_starts, count(distinct e) as trial_ends,
+               count(distinct c) as conversion_times
+        from p group by 1)
+    select *, list_filter([case when spellings > 1 then 'spellings' end, case when labels > 1 then 'labels' end,
+               case when trial_starts > 1 then 'trial_starts' end, case when trial_ends > 1 then 'trial_ends' end,
+               case when conversion_times > 1 then 'conversion_times' end], lambda x: x is not null) as conflicts
+    from k"""
+
+ACTIVATION_ALERTS = f"""
+    with s as (select organization_id, goal_name from ({STAGED_EVENTS}) x join goal_definitions using (activity_name) group by 1, 2),
+    l as (
+        select l.*, case lower(converted) when 'true' then 1 when 'false' then 0 end as y, try_strptime("timestamp", {TS}) as ts
+        from event_landing l),
+    k as (
+        select organization_id, goal_name, min(loaded_at) as done
+        from l join goal_definitions using (activity_name)
+        where y is not null and ts between try_strptime(trial_start, {TS}) and try_strptime(trial_end, {TS})
+          and (organization_id, goal_name) not in (select (organization_id, goal_name) from s) and organization_id is not null
+        group by 1, 2)
+    select organization_id, max(done) as alerted_at, arg_min(goal_name, (-epoch_us(done), goal_name)) as completing_goal
+    from k group by 1
+    having count(*) + (select count(*) from s where s.organization_id = k.organization_id)
+         = (select count(distinct goal_name) from goal_definitions)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_events_strict": STRICT_EVENTS,
     "clean_events_lenient": LENIENT_EVENTS,
@@ -500,4 +616,11 @@ REFERENCE_SQL: dict[str, str] = {
         select reason as outcome, cast(count(*) as bigint) as rows from r where reason is not null group by 1
         union all select 'kept', cast(n as bigint) from kept where n > 0
         union all select 'duplicate', cast(clean.n - kept.n as bigint) from clean, kept where clean.n - kept.n > 0""",
+    "conversion_curve_by_cohort": CONVERSION_CURVE,
+    "activity_transitions": TRANSITIONS,
+    "trial_health_daily": HEALTH_DAILY,
+    "goal_paths": GOAL_PATHS,
+    "stream_activation_alerts": ACTIVATION_ALERTS,
+    "open_trial_goal_gaps": OPEN_GAPS,
+    "organization_attribute_audit": ATTRIBUTE_AUDIT,
 }

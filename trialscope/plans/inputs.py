@@ -33,13 +33,13 @@ def module_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "module_definitions")
 
 
-def strict_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_events(trial_events(spark, data_dir), "strict")
+def strict_events(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    return clean_events(trial_events(spark, data_dir), "strict", dedupe)
 
 
 def lenient_events(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     return clean_events(trial_events(spark, data_dir), "lenient", dedupe)
 
 
-def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_events(trial_events(spark, data_dir), "staging")
+def staged_events(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    return clean_events(trial_events(spark, data_dir), "staging", dedupe)
