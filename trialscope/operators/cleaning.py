@@ -18,12 +18,13 @@ events inside the row's own trial window, both bounds inclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialscope.config import RAW_COLUMNS
 from trialscope.functions.parsing import label_from_text, parse_utc_timestamp, whole_days_between
 from trialscope.sources.events import raw_events
+from trialscope.sources.tables import stored
 
 EVENT_KEY = RAW_COLUMNS
 
@@ -100,17 +101,33 @@ def clean_events(raw: DataFrame, mode: str = "lenient", dedupe: bool = True) ->
     trial_day = whole_days_between("trial_start", "timestamp").alias("trial_day")
     if mode == "lenient":
         return kept.select(*EVENT_KEY, trial_day)
+    return _strict_columns(kept)
+
+
+def _strict_columns(kept: DataFrame) -> DataFrame:
     return kept.select(
         *EVENT_KEY,
         F.lit(True).alias("in_trial_window"),
-        trial_day,
+        whole_days_between("trial_start", "timestamp").alias("trial_day"),
         F.to_date("timestamp").alias("event_date"),
     )
 
 
-def clean_events_strict(raw: DataFrame) -> DataFrame:
-    """Strict cleaning (fails on any invalid label)."""
-    return clean_events(raw, "strict")
+def clean_events_strict(raw: DataFrame) -> tuple[DataFrame, Row]:
+    """Strict cleaning (fails on any invalid label), and the numbers of rows
+    ``before_dedupe``, ``after_dedupe`` and ``after_filters``.
+
+    The distinct rows are written with their number of copies, so counting them
+    does not clean again."""
+    assert_valid_labels(raw)
+    distinct = stored(parse_events(raw).groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("copies")), "distinct_events")
+    keep = F.col("converted").isNotNull() & complete_and_in_window()
+    counts = distinct.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("before_dedupe"),
+        F.count(F.lit(1)).alias("after_dedupe"),
+        F.count_if(keep).alias("after_filters"),
+    ).first()
+    return _strict_columns(distinct.where(keep)), counts
 
 
 def clean_events_lenient(raw: DataFrame) -> DataFrame:

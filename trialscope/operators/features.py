@@ -52,8 +52,12 @@ def org_features(ev: DataFrame) -> DataFrame:
 
     ``active_days`` counts distinct UTC calendar dates and ``module_breadth``
     counts distinct activities (equal to ``unique_activities``)."""
-    rollup = _org_rollup(org_activity_profile(ev, "event_date"))
-    return rollup.select(
+    return org_features_from_profile(org_activity_profile(ev, "event_date"))
+
+
+def org_features_from_profile(profile: DataFrame) -> DataFrame:
+    """:func:`org_features` from :func:`org_activity_profile` rows."""
+    return _org_rollup(profile).select(
         "organization_id",
         "converted",
         "trial_start",

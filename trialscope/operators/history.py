@@ -9,27 +9,38 @@ from trialscope.functions.parsing import whole_days_between
 from trialscope.sources.definitions import definition_pairs
 
 
-def trial_health_daily(ev: DataFrame, goals: DataFrame) -> DataFrame:
-    """One row per organization and trial day, days without events included:
-    events of the day and, counted to its end, events, active days, activities,
-    completed goals and days since the last activity.
+def elapsed_days(ev: DataFrame) -> DataFrame:
+    """Events per organization, activity and second, with the organization's label,
+    trial bounds and conversion time and the ``day`` since its trial start.
 
-    Days are whole 24-hour periods from the organization's earliest trial start to
-    its latest trial end.  Events are first folded to one row per organization,
-    activity and second, so that even the largest organization brings a bounded
-    number of rows to the step that knows its bounds."""
+    Days are whole 24-hour periods from the organization's earliest trial start.
+    Events are folded to seconds first, so that even the largest organization brings
+    a bounded number of rows to the step that knows its bounds."""
     seconds = ev.groupBy("organization_id", "activity_name", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.min("trial_start").alias("trial_start"), F.max("trial_end").alias("trial_end")
+        F.count(F.lit(1)).alias("n"),
+        F.max("converted").alias("converted"),
+        F.min("trial_start").alias("trial_start"),
+        F.max("trial_end").alias("trial_end"),
+        F.max("converted_at").alias("converted_at"),
     )
     org = Window.partitionBy("organization_id")
-    start, end = F.min("trial_start").over(org), F.max("trial_end").over(org)
-    days = seconds.select(
+    known = seconds.select(
         "organization_id",
         "activity_name",
-        whole_days_between(start, F.col("timestamp")).alias("day"),
-        whole_days_between(start, end).alias("last_day"),
+        "timestamp",
         "n",
+        *(F.max(c).over(org).alias(c) for c in ("converted", "trial_end", "converted_at")),
+        F.min("trial_start").over(org).alias("trial_start"),
     )
+    return known.withColumn("day", whole_days_between("trial_start", "timestamp"))
+
+
+def trial_health_daily(ev: DataFrame, goals: DataFrame) -> DataFrame:
+    """One row per organization and trial day, days without events included:
+    events of the day and, counted to its end, events, active days, activities,
+    completed goals and days since the last activity."""
+    org = Window.partitionBy("organization_id")
+    days = elapsed_days(ev).withColumn("last_day", whole_days_between("trial_start", "trial_end"))
     named = definition_pairs(goals, "goal_name").groupBy("activity_name").agg(F.collect_set("name").alias("goals"))
     activity = F.struct(F.lit("activity").alias("kind"), F.col("activity_name").alias("name"), F.col("n"))
     goal_items = F.transform(F.coalesce("goals", F.array().cast("array<string>")), lambda g: F.struct(F.lit("goal").alias("kind"), g.alias("name"), F.lit(0).cast("long").alias("n")))

@@ -4,6 +4,8 @@ a lazy DataFrame over the tables in ``data_dir`` (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from trialscope.operators import bootstrap, cleaning, descriptive, drivers, feat
 from trialscope.plans import inputs
 from trialscope.sources.definitions import definition_names
 
+log = logging.getLogger(__name__)
+
 
 def _written_once(table: DataFrame) -> DataFrame:
     """An aggregate of the events (one row per organization, activity or
@@ -28,8 +32,12 @@ def _written_once(table: DataFrame) -> DataFrame:
 # --- cleaning -------------------------------------------------------------
 
 def clean_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct in-window events; fails on any invalid label."""
-    return inputs.strict_events(spark, data_dir)
+    """Distinct in-window events; fails on any invalid label.
+
+    The log tells how many rows came in and how many were left."""
+    events, counts = cleaning.clean_events_strict(inputs.trial_events(spark, data_dir))
+    log.info("strict cleaning: %d rows, %d after dedupe, %d after filters", *counts)
+    return events
 
 
 def clean_events_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,38 +14,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.config import run_dir
 from trialscope.operators.cleaning import clean_events
 from trialscope.plans import inputs
+from trialscope.sources.tables import read_if_present
 
 STAGED_KEY = ("organization_id", "activity_name", "event_ts", "converted", "converted_at", "trial_start", "trial_end")
 STAGED_COLUMNS = (*STAGED_KEY, "event_date", "trial_day")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.columns
-        return df
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def committed_marks(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """``(run, mark)`` of every committed run."""
-    return _read_or_none(spark, f"{table_dir}/marks")
+    return read_if_present(spark, f"{table_dir}/marks")
 
 
 def staged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Staged rows of committed runs."""
     marks = committed_marks(spark, table_dir)
-    rows = _read_or_none(spark, f"{table_dir}/runs")
+    rows = read_if_present(spark, f"{table_dir}/runs")
     if marks is None or rows is None:
         return None
     done = [r["run"] for r in marks.select("run").distinct().collect()]

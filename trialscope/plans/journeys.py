@@ -7,7 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.operators import adjusted, audit, cohorts, goal_progress, history, transitions
+from trialscope.operators import adjusted, audit, cohorts, forecast, goal_progress, history, transitions
 from trialscope.operators.landing import source_rows
 from trialscope.plans import inputs
 from trialscope.sources.tables import publish_table
@@ -61,3 +61,8 @@ def organization_attribute_audit(spark: SparkSession, data_dir: str) -> DataFram
     return audit.organization_attribute_audit(
         source_rows(inputs.trial_events(spark, data_dir), inputs.event_landing(spark, data_dir))
     )
+
+
+def early_conversion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a later conversion, learnt from the first week of older trials."""
+    return forecast.early_conversion_forecast(inputs.lenient_events(spark, data_dir, dedupe=False))
