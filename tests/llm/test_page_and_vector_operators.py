@@ -2,6 +2,7 @@
 rows, against hand-written text, an exact round trip and brute force."""
 
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,3 +103,24 @@ def test_embedding_groups_match_all_pairs(spark):
     assert len(got) == 605 and all(got[i] == (0, i, True) for i in range(900, 905))
     assert all(got[i] == (near[i].sum(), root[i], root[i] == i) for i in range(600))
     assert embedding_groups.linked(table.limit(0)).isEmpty()
+
+
+def test_main_text_keeps_articles_in_odd_wrappers(spark):
+    text = "One long paragraph of the article. " * 12
+    wrapped = [
+        '<div title="hidden gem">{}</div>', '<div aria-hidden="false">{}</div>', '<div data-hidden=1>{}</div>',
+        '<div class="layout-sidebar-right"><article>{}</article><div class="sidebar">Other stories of the week</div></div>',
+        '<div class="elementor-widget-text">{}</div>', '<svg class="i"/><div>{}</div>', '<svg a="/>" b/><div>{}</div>',
+        '<svg-icon></svg-icon><div>{}</div>', '<button-group></button-group><div>{}</div>', "<div>" * 40_000 + "{}",
+        '<article>{}<div class="comments"><article>' + "I like it. " * 200 + "</article></div></article>",
+        '<div hidden>secret</div><div>{}</div><svg><text>drawn</text></svg><button>Press</button>',
+    ]
+    rows = [(i, f"https://h{i}.example/", f"<body>{w.format(f'<p>{text}</p>')}", "") for i, w in enumerate(wrapped)]
+    got = {r.page_id: r.text for r in html.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: text.strip() for i in range(len(wrapped))}
+
+
+def test_deep_pages_take_little_time():
+    started = time.perf_counter()
+    page = html.Page("<div>" * 40_000 + "text" + "</p></section>" * 40_000)
+    assert page.text(page.best_path()) == "text" and time.perf_counter() - started < 2

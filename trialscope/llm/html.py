@@ -11,6 +11,7 @@ its article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,11 +27,12 @@ LEAST_SHARE = 0.05
 # Possessive, so that an unclosed quote or tag costs one pass only.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|button)\b.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"'/]|"[^"]*+"|'[^']*+'|["'/](?!>))*+/>"""
+    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|button)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?""")
 
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset(
@@ -56,12 +58,16 @@ NOT_ITSELF = frozenset({"has", "no", "with", "without"})
 
 
 class Page:
-    """Text blocks and containers of a page, without its marginal parts."""
+    """Text blocks and containers of a page, without its marginal parts.
+
+    A container knows its parent and its own step; the path is the steps from the
+    page down, so deeply nested pages take no more room than flat ones."""
 
     def __init__(self, html: str):
-        self.parent, self.tags, self.paths, self.aside = [-1], [""], [""], [False]
+        self.parent, self.tags, self.steps, self.aside = [-1], [""], [""], [False]
+        self.doubtful, self.in_main = [False], [False]
         self.pieces: list[tuple[int, bool, str]] = []
-        opened, links, label, at = [0], 0, False, 0
+        opened, count, links, label, at = [0], Counter(), 0, False, 0
         for found in MARKUP.finditer(html):
             if found.start() > at and not label and not self.aside[opened[-1]]:
                 self.pieces.append((opened[-1], links > 0, html[at : found.start()]))
@@ -72,42 +78,50 @@ class Page:
             if tag in INLINE:
                 links = max(0, links + (-1 if found["end"] else 1)) if tag == "a" else links
                 if tag == "label":
-                    label = not found["end"] and any(self.tags[i] == "form" for i in opened)
+                    label = not found["end"] and count["form"] > 0
                 continue
             label = False
             self.pieces.append((opened[-1], False, " "))
             if found["end"]:
-                for i in range(len(opened) - 1, 0, -1):
-                    if self.tags[opened[i]] == tag:
-                        del opened[i:]
+                while count[tag]:
+                    closed = self.tags[opened.pop()]
+                    count[closed] -= 1
+                    if closed == tag:
                         links = 0
                         break
             elif tag not in EMPTY:
                 if self.tags[opened[-1]] == "p" or self.tags[opened[-1]] in ENDED_BY_NEXT.get(tag, "").split():
-                    opened.pop()
-                self._open(opened, tag, found["attributes"])
+                    count[self.tags[opened.pop()]] -= 1
+                self._open(opened[-1], tag, found["attributes"])
+                opened.append(len(self.tags) - 1)
+                count[tag] += 1
         if at < len(html) and not label and not self.aside[opened[-1]]:
             self.pieces.append((opened[-1], links > 0, html[at:]))
-        if "form" in self.tags:
-            self._drop_marginal_forms()
+        if any(self.doubtful):
+            self._drop_marginal_parts()
 
-    def _open(self, opened: list[int], tag: str, attributes: str) -> None:
-        given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+    def _open(self, over: int, tag: str, attributes: str) -> None:
+        given: dict[str, str] = {}
+        for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip() else []:
+            given.setdefault(name.lower(), "".join(values))
         classes = sorted({re.sub(r"\d+", "#", x) for x in given.get("class", "").lower().split()})
-        over = opened[-1]
         aside = self.aside[over] or tag in ASIDE_TAGS or "hidden" in given
         aside = aside or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
+        inside, doubtful = self.in_main[over], tag == "form"
         if not aside and tag not in MAIN and tag not in ("html", "body"):
-            inside = any(self.tags[i] in MAIN for i in opened)
             words = ASIDE_WORDS if inside else ASIDE_WORDS | HEADER_WORDS
             names = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower().split()
             parts = [set(re.split(r"[^a-z]+", x)) for x in names]
-            aside = (tag == "header" and not inside) or any(x & words and not x & NOT_ITSELF for x in parts)
+            named = any(x & words and not x & NOT_ITSELF for x in parts)
+            # Within an article such names are meant; around one they may only describe the layout.
+            aside = (tag == "header" and not inside) or (named and inside)
+            doubtful = doubtful or named
         self.parent.append(over)
         self.tags.append(tag)
-        self.paths.append("/".join([self.paths[over], ".".join([tag, *classes])]))
+        self.steps.append(".".join([tag, *classes]))
         self.aside.append(aside)
-        opened.append(len(self.tags) - 1)
+        self.doubtful.append(doubtful and not aside)
+        self.in_main.append(inside or tag in MAIN)
 
     def _sizes(self) -> tuple[list[int], list[int]]:
         """Length of each container's text outside links and in links."""
@@ -119,15 +133,30 @@ class Page:
                 size[self.parent[node]] += size[node]
         return sizes
 
-    def _drop_marginal_forms(self) -> None:
-        """Drop forms without an article and without most of the page's text."""
+    def _drop_marginal_parts(self) -> None:
+        """Drop forms, and parts named like a page's margin, unless they hold the article.
+
+        A form holds it if it has an article element or most of the text.  A part with
+        such a name holds it if little text stands outside of all such parts."""
         plain, _ = self._sizes()
         main = [tag in MAIN and not aside for tag, aside in zip(self.tags, self.aside, strict=True)]
+        named = [doubt and tag != "form" for doubt, tag in zip(self.doubtful, self.tags, strict=True)]
+        own = [0] * len(main)  # text outside of the named parts within
+        for node, linked, text in self.pieces:
+            own[node] += 0 if linked else len(text.strip())
         for node in range(len(main) - 1, 0, -1):
             main[self.parent[node]] |= main[node]
+            own[self.parent[node]] += 0 if named[node] else own[node]
+        rest = own[0]
         for node in range(1, len(main)):
-            marginal = self.tags[node] == "form" and not main[node] and 2 * plain[node] <= plain[0]
-            self.aside[node] |= marginal or self.aside[self.parent[node]]
+            if self.aside[self.parent[node]]:
+                self.aside[node] = True
+            elif named[node] and plain[node] > 4 * rest:
+                rest += own[node]
+            elif named[node]:
+                self.aside[node] = True
+            elif self.doubtful[node]:
+                self.aside[node] = not main[node] and 2 * plain[node] <= plain[0]
         self.pieces = [piece for piece in self.pieces if not self.aside[piece[0]]]
 
     def _whole(self, node: int) -> int:
@@ -154,13 +183,24 @@ class Page:
                 if node >= 0:
                     score[node] += size * share * (2 if self.tags[node] in MAIN else 1)
                     node = self.parent[node]
-        return self.paths[self._whole(max(range(len(score)), key=score.__getitem__))]
+        node, steps = self._whole(max(range(len(score)), key=score.__getitem__)), []
+        while node >= 0:
+            steps.append(self.steps[node])
+            node = self.parent[node]
+        return "/".join(reversed(steps))
 
-    def text(self, path: str) -> str:
-        """Text of all containers with this path, blocks joined by one space."""
+    def text(self, path: str) -> str | None:
+        """Text of all containers with this path, blocks joined by one space; None if
+        the page has no such container."""
+        steps = path.split("/")
+        depth = [0] * len(self.tags)  # how many steps of the path lead here; -1: none
         inside = [False] * len(self.tags)
-        for i, own in enumerate(self.paths):
-            inside[i] = own == path or (i > 0 and inside[self.parent[i]])
+        for i, own in enumerate(self.steps):
+            before = depth[self.parent[i]] if i else 0
+            depth[i] = before + 1 if 0 <= before < len(steps) and own == steps[before] else -1
+            inside[i] = depth[i] == len(steps) or (i > 0 and inside[self.parent[i]])
+        if not any(inside):
+            return None
         return " ".join(unescape("".join(text for node, _, text in self.pieces if inside[node])).split())
 
 
@@ -193,7 +233,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Takes one row per row of ``pages``; a null ``html`` is empty.  A page without
     a host, or with none of its host's winning paths, uses its own best
-    container.  A page without an article has an empty text.
+    container.  A page without an article has an empty text.  Very long and deeply
+    nested pages take time in proportion to their length.
     """
     rows = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
@@ -206,9 +247,9 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, paths in zip(batch.column(2), batch.column(3), strict=True):
                 page = Page(html.as_py())
-                known = set(page.paths)
-                path = next((p for p in paths.as_py() or [] if p in known), None)
-                texts.append(page.text(page.best_path() if path is None else path))
+                found = (page.text(path) for path in paths.as_py() or [])
+                text = next((t for t in found if t is not None), None)
+                texts.append(page.text(page.best_path()) if text is None else text)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=names)
 
     names = ["page_id", "url", "text"]
