@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,15 @@ END = b""
 
 
 def squeezed(numbers: np.ndarray, ascending: bool = False) -> bytes:
-    """Numbers byte plane by byte plane, which compresses well; as steps if
-    ``ascending``."""
+    """Numbers compressed byte plane by byte plane; as steps if ``ascending``."""
     steps = np.diff(numbers, prepend=numbers.dtype.type(0)) if ascending else numbers
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
-def stretched(data: bytes, ascending: bool = False) -> np.ndarray:
-    numbers = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def stretched(data: bytes, ascending: bool = False, kind: type = np.uint64) -> np.ndarray:
+    """What ``squeezed`` made of numbers of this kind."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    numbers = planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
     return np.cumsum(numbers, dtype=np.uint64) if ascending else numbers
 
 
@@ -58,7 +60,7 @@ def encode(docs: DataFrame, trains: Column) -> DataFrame:
         def finished() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
             lengths = np.array([len(x) for x in tokens], np.int64)
-            packed = [x.tobytes() for x in (lengths, np.array(learns, bool), np.concatenate(tokens), hashes)]
+            packed = [squeezed(x) for x in (lengths, np.array(learns, np.uint8), np.concatenate(tokens), hashes)]
             trained = int(lengths[np.array(learns, bool)].sum())
             values = [chunk, size, trained, ids, *packed]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=names)
@@ -87,15 +89,15 @@ def encode(docs: DataFrame, trains: Column) -> DataFrame:
 class Chunk:
     """Tokens of a chunk with their n-grams and how often it trains on each."""
 
-    def __init__(self, row: dict[str, bytes]):
-        self.lengths = np.frombuffer(row["lengths"], np.int64)
-        tokens = np.frombuffer(row["tokens"], np.uint32)
-        words = np.frombuffer(row["words"], np.uint64)
-        learns = np.repeat(np.frombuffer(row["learns"], bool), self.lengths)
+    def __init__(self, row: dict[str, bytes], longest: int):
+        self.lengths = stretched(row["lengths"], kind=np.int64)
+        tokens = stretched(row["tokens"], kind=np.uint32)
+        words = stretched(row["words"])
+        learns = np.repeat(stretched(row["learns"], kind=np.uint8).astype(bool), self.lengths)
         self.place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         self.keys, self.counts, self.at = [], [], []
         grams = own = words[tokens]
-        for order in range(ORDER):
+        for order in range(longest):
             if order:
                 grams = np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15)
                 grams = (grams ^ (grams >> np.uint64(29))) + own
@@ -113,7 +115,7 @@ class Chunk:
         return self.counts[order][self.at[order]].astype(float)
 
 
-def count_ngrams(chunks: DataFrame, ranges: int) -> DataFrame:
+def count_ngrams(chunks: DataFrame, ranges: int, longest: int) -> DataFrame:
     """Totals that differ from a chunk's own counts, per chunk.
 
     Rows with a null ``chunk`` hold the number of distinct trained n-grams of
@@ -124,7 +126,7 @@ def count_ngrams(chunks: DataFrame, ranges: int) -> DataFrame:
         limits = (np.arange(1, ranges, dtype=object) * 2**64 // ranges).astype(np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                chunk = Chunk(row)
+                chunk = Chunk(row, longest)
                 for order, (keys, counts) in enumerate(zip(chunk.keys, chunk.counts, strict=True)):
                     ends = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
                     parts = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a]
@@ -180,15 +182,17 @@ def traverse(lengths: np.ndarray, arcs: list[np.ndarray], failures: list[np.ndar
                 total += gives[state][i]
                 state -= 1
             total += weight
-            state = min(state + 1, ORDER - 1)
+            state = min(state + 1, len(arcs) - 1)
         totals.append(total)
         start += length
     return totals
 
 
-def log_probabilities(docs: DataFrame, trains: Column) -> DataFrame:
+def log_probabilities(docs: DataFrame, trains: Column, longest: int = ORDER) -> DataFrame:
     """Log10 probability of each text; rows that meet ``trains`` are learnt from.
 
+    The model counts n-grams of up to ``longest`` words.
+
     Returns per row of ``docs``: ``doc_id``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens`` (all of them),
     ``base_score`` (words on their own, each count raised by 0.1) and ``score``.
@@ -198,12 +202,12 @@ def log_probabilities(docs: DataFrame, trains: Column) -> DataFrame:
     chunks = saved(encode(docs, trains), "chunks")
     tokens, trained = chunks.agg(F.sum("size"), F.sum("trained")).first()
     trained = trained or 0
-    counts = saved(count_ngrams(chunks, (tokens or 0) // RANGE_NGRAMS + 1), "ngrams")
+    counts = saved(count_ngrams(chunks, (tokens or 0) // RANGE_NGRAMS + 1, longest), "ngrams")
     distinct = counts.where("order = 0").agg(F.sum("distinct")).first()[0] or 0
 
     def score(own: pa.Table, news: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
-        chunk = Chunk(row)
+        chunk = Chunk(row, longest)
         for order, keys, totals in zip(*(news.column(c).to_pylist() for c in ("order", "keys", "counts")), strict=True):
             chunk.counts[order][np.searchsorted(chunk.keys[order], stretched(keys, True))] = stretched(totals)
         seen = chunk.seen(0)
@@ -212,7 +216,7 @@ def log_probabilities(docs: DataFrame, trains: Column) -> DataFrame:
         unknown = max(DISCOUNT * distinct, 1) / max(trained, 1)
         weight = np.where(seen > 0, (seen - DISCOUNT) / max(trained, 1), unknown)
         arcs, failures = [np.log10(weight)], [weight[:0]]
-        for order in range(1, ORDER):
+        for order in range(1, longest):
             before, longer = np.roll(seen, 1), chunk.seen(order)
             failure = (1 + before) ** -FAILURE
             weight = failure * weight + (1 - failure) * longer / np.maximum(before, 1)
