@@ -21,7 +21,7 @@ RAW_COLUMNS = (
     "trial_end",
 )
 
-# Largest definition table (goals or modules) that is broadcast to every task.
+# Most goals or modules that reports make columns or rows of.
 MAX_DEFINITION_ROWS = 100_000
 
 # Largest activity vocabulary that is collected to build per-activity

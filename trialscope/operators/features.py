@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialscope.config import MAX_ACTIVITY_VOCABULARY
 from trialscope.functions.parsing import fractional_days_between
-from trialscope.sources.definitions import checked_pairs, definition_names
+from trialscope.sources.definitions import definition_names, definition_pairs
 
 
 def org_activity_profile(ev: DataFrame, day_col: str) -> DataFrame:
@@ -163,7 +163,7 @@ def org_modules(ev: DataFrame, modules: DataFrame) -> DataFrame:
     Module definitions are small (checked) and broadcast; activities in no
     module add nothing.  Events are first folded to (organization,
     activity) rows, so the broadcast join touches one row per pair."""
-    pairs = checked_pairs(modules, "module_name")
+    pairs = definition_pairs(modules, "module_name")
     per_activity = ev.groupBy("organization_id", "activity_name").agg(F.max("converted").alias("converted"))
     return (
         per_activity.join(pairs, "activity_name", "left")
@@ -175,10 +175,10 @@ def org_modules(ev: DataFrame, modules: DataFrame) -> DataFrame:
 def org_level_metrics(ev: DataFrame, modules: DataFrame, multi_day_min: int = 2) -> DataFrame:
     """One row per organization of lenient-clean events: depth, timing,
     multi-day activity (elapsed trial days) and module breadth."""
-    pairs = checked_pairs(modules, "module_name")
+    pairs = definition_pairs(modules, "module_name")
     # One row per activity with its modules, so the broadcast join keeps
     # exactly one row per (organization, activity).
-    module_lists = F.broadcast(pairs.groupBy("activity_name").agg(F.collect_set("name").alias("activity_modules")))
+    module_lists = pairs.groupBy("activity_name").agg(F.collect_set("name").alias("activity_modules"))
     profile = org_activity_profile(ev, "trial_day").join(module_lists, "activity_name", "left")
     rollup = profile.groupBy("organization_id").agg(
         F.max("converted").alias("converted"),

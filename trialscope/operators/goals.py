@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.stats import lift
-from trialscope.sources.definitions import checked_pairs, definition_names
+from trialscope.sources.definitions import definition_names, definition_pairs
 
 
 def org_goal_sets(ev: DataFrame, goals: DataFrame) -> DataFrame:
     """Per organization: max label and the set of completed goals."""
-    pairs = checked_pairs(goals, "goal_name")
+    pairs = definition_pairs(goals, "goal_name")
     per_activity = ev.groupBy("organization_id", "activity_name").agg(
         F.max("converted").alias("converted")
     )
@@ -133,7 +133,7 @@ def goal_completion_days(per_activity: DataFrame, goals: DataFrame, names: list[
     trial day any of the goal's activities occurs; per activated
     organization the day its last goal was completed (with no goals, its
     first trial day)."""
-    pairs = checked_pairs(goals, "goal_name").where(F.col("name").isin(names))
+    pairs = definition_pairs(goals, "goal_name").where(F.col("name").isin(names))
     per_goal = (
         per_activity.join(pairs, "activity_name", "inner")
         .groupBy("organization_id", "name")
@@ -243,7 +243,7 @@ def goal_evidence(drivers: DataFrame, goals: DataFrame) -> DataFrame:
 
     from trialscope.functions.stats import round_significant
 
-    pairs = checked_pairs(goals, "goal_name")
+    pairs = definition_pairs(goals, "goal_name")
     names = F.broadcast(goals.select(F.col("goal_name").alias("name")).where(F.col("name").isNotNull()).distinct())
     matched = pairs.join(drivers, "activity_name", "inner")
     w = Window.partitionBy("name").orderBy(

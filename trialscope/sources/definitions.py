@@ -9,15 +9,14 @@ from trialscope.config import MAX_DEFINITION_ROWS
 
 
 def definition_pairs(defs: DataFrame, name_col: str) -> DataFrame:
-    """Distinct ``(name, activity_name)`` pairs of a definition table,
-    renamed to ``(name, activity_name)`` and checked to be small enough to
-    broadcast (definition tables do not grow with the events)."""
-    pairs = (
+    """Distinct ``(name, activity_name)`` pairs of a definition table.
+
+    Spark broadcasts them in joins while they are small, as they usually are."""
+    return (
         defs.select(F.col(name_col).alias("name"), F.col("activity_name"))
         .where(F.col("name").isNotNull() & F.col("activity_name").isNotNull())
         .distinct()
     )
-    return pairs
 
 
 def definition_names(defs: DataFrame, name_col: str) -> list[str]:
@@ -28,12 +27,3 @@ def definition_names(defs: DataFrame, name_col: str) -> list[str]:
     if len(rows) > MAX_DEFINITION_ROWS:
         raise ValueError(f"definition table has more than {MAX_DEFINITION_ROWS} names")
     return sorted(r[0] for r in rows)
-
-
-def checked_pairs(defs: DataFrame, name_col: str) -> DataFrame:
-    """Definition pairs, verified to fit the broadcast bound."""
-    pairs = definition_pairs(defs, name_col)
-    n = pairs.limit(MAX_DEFINITION_ROWS + 1).count()
-    if n > MAX_DEFINITION_ROWS:
-        raise ValueError(f"definition table has more than {MAX_DEFINITION_ROWS} rows")
-    return F.broadcast(pairs)

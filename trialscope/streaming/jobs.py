@@ -26,7 +26,7 @@ from trialscope.functions.parsing import label_from_text
 from trialscope.operators import cleaning, descriptive, drivers
 from trialscope.operators.landing import rejection_reason
 from trialscope.plans import inputs
-from trialscope.sources.definitions import checked_pairs, definition_names
+from trialscope.sources.definitions import definition_names, definition_pairs
 from trialscope.streaming.common import (
     current_rows,
     export_stream,
@@ -189,7 +189,7 @@ def start_activation(export: DataFrame, landing: DataFrame, goals: DataFrame, ta
     changed organizations are upserted into the mart log, and optionally
     conversion by activation is refreshed as a snapshot."""
     names = definition_names(goals, "goal_name")
-    pairs = checked_pairs(goals, "goal_name")
+    pairs = definition_pairs(goals, "goal_name")
     ev = cleaning.clean_events(_combined(export, landing), "staging", dedupe=False)
     orgs = ev.join(pairs, "activity_name", "left").groupBy("organization_id").agg(
         F.max("converted").alias("converted"), F.collect_set("name").alias("done")
@@ -216,7 +216,7 @@ def start_activation(export: DataFrame, landing: DataFrame, goals: DataFrame, ta
 def start_org_metrics(export: DataFrame, landing: DataFrame, modules: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, multi_day_min: int = 2) -> StreamingQuery:
     """Organization metrics over distinct clean events of the export and
     all deliveries; changed organizations are upserted into the log."""
-    pairs = checked_pairs(modules, "module_name")
+    pairs = definition_pairs(modules, "module_name")
     ev = cleaning.clean_events(_combined(export, landing), "lenient")
     orgs = ev.groupBy("organization_id").agg(
         F.max("converted").alias("converted"),
@@ -228,6 +228,7 @@ def start_org_metrics(export: DataFrame, landing: DataFrame, modules: DataFrame,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice below
         acts = batch.select("organization_id", F.explode("activities").alias("activity_name"))
         breadth = acts.join(pairs, "activity_name", "inner").groupBy("organization_id").agg(
             F.count_distinct("name").cast("int").alias("module_breadth")
@@ -244,6 +245,7 @@ def start_org_metrics(export: DataFrame, landing: DataFrame, modules: DataFrame,
             F.coalesce(F.col("module_breadth"), F.lit(0)).alias("module_breadth"),
         )
         write_part(metrics, table_dir, batch_id)
+        batch.unpersist()
 
     return _start(orgs, handle, checkpoint, "update", available_now)
 
