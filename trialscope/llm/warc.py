@@ -246,6 +246,8 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
         "archived_pages",
     )
     named = back.where("record_type = 'response'").groupBy(F.col("record_id").alias("named")).agg(F.max("own_bytes").alias("named_bytes"))
-    return back.join(named, "named", "left").select(
+    # Responses name no other record; joining them too would gather them all under one key.
+    own = back.where("named is null").withColumn("named_bytes", F.lit(None).cast("long"))
+    return own.unionByName(back.where("named is not null").join(named, "named", "left")).select(
         "page_id", F.coalesce("own_bytes", "named_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
