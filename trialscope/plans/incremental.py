@@ -2,7 +2,7 @@
 
 Layout below the table folder::
 
-    runs/run=<n>/   staged rows added by run n (parquet)
+    runs/run=<n>/   staged rows added by run n (parquet, by event date)
     marks/run=<n>/  the high-water mark saved by run n (one-row parquet)
 
 A run is committed once its mark is written, after its rows; readers only
@@ -24,6 +24,10 @@ from trialscope.sources.tables import read_if_present
 
 STAGED_KEY = ("organization_id", "activity_name", "event_ts", "converted", "converted_at", "trial_start", "trial_end")
 STAGED_COLUMNS = (*STAGED_KEY, "event_date", "trial_day")
+STAGED_SCHEMA = (
+    "organization_id string, activity_name string, event_ts timestamp, converted int, converted_at timestamp, "
+    "trial_start timestamp, trial_end timestamp, trial_day int, run int, event_date date"
+)
 
 
 def committed_marks(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -34,9 +38,9 @@ def committed_marks(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def staged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Staged rows of committed runs."""
     marks = committed_marks(spark, table_dir)
-    rows = read_if_present(spark, f"{table_dir}/runs")
-    if marks is None or rows is None:
+    if marks is None:
         return None
+    rows = spark.read.schema(STAGED_SCHEMA).parquet(f"{table_dir}/runs")
     done = [r["run"] for r in marks.select("run").distinct().collect()]
     return rows.where(F.col("run").isin(done)).select(*STAGED_COLUMNS)
 
@@ -56,11 +60,14 @@ def load_increment(spark: SparkSession, landing: DataFrame, table_dir: str) -> i
     staged = clean_events(batch, "staging").dropDuplicates(list(STAGED_KEY))
     existing = staged_table(spark, table_dir)
     if existing is not None:
+        # The table lies by date, so only the dates of this run are read.
+        dates = [r[0] for r in staged.select("event_date").distinct().collect()]
+        existing = existing.where(F.col("event_date").isin(dates))
         cond = reduce(lambda a, b: a & b, [staged[c].eqNullSafe(existing[c]) for c in STAGED_KEY])
         staged = staged.join(existing, cond, "left_anti")
     out = f"{table_dir}/runs/run={run}"
-    staged.write.mode("overwrite").parquet(out)
-    added = spark.read.parquet(out).count()
+    staged.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(out)
+    added = spark.read.schema(staged.schema).parquet(out).count()
     spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("overwrite").parquet(
         f"{table_dir}/marks/run={run}"
     )

@@ -8,11 +8,17 @@ each batch lands exactly once whatever the restarts.  Two shapes are used:
 * keyed tables  - each part holds the rows whose values changed in that
   batch, and the table is the latest row per key (writes stay
   proportional to the change, not to the table).
+
+A merged table is a keyed one that starts from a batch table and writes all
+its rows again every ``WHOLE_EVERY`` batches, so readers never need more
+parts than that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +27,10 @@ from trialscope.config import RAW_COLUMNS, use_utc
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 LANDING_SCHEMA = RAW_SCHEMA + ", loaded_at timestamp"
 
+# Number of the part that a merged table holds before the first batch, 0.
+BEFORE_DELIVERIES = -1
+WHOLE_EVERY = 20
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -52,13 +62,8 @@ def landing_stream(spark: SparkSession, path: str, name_glob: str | None = None,
     return file_stream(spark, path, LANDING_SCHEMA, name_glob, max_files)
 
 
-def export_stream(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A raw export (seven text columns) as a stream."""
-    return file_stream(spark, path, RAW_SCHEMA, name_glob, max_files)
-
-
 def source_columns(stream: DataFrame) -> DataFrame:
-    """The seven source columns of a landing or export stream."""
+    """The seven source columns of a landing stream."""
     return stream.select(*[F.col(c) for c in RAW_COLUMNS])
 
 
@@ -81,6 +86,32 @@ def current_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def merged_rows(spark: SparkSession, table_dir: str, key: str, upto: int | None = None) -> DataFrame:
+    """Current rows of a merged table (as of batch ``upto``)."""
+    parts = read_parts(spark, table_dir)
+    last = parts.agg(F.max("batch")).first()[0] if upto is None else upto
+    return current_rows(parts.where(F.col("batch").between(last - last % WHOLE_EVERY, last)), [key])
+
+
+def merge_part(rows: DataFrame, table_dir: str, batch_id: int, key: str, merges: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Merge a batch's ``rows``, one per ``key``, into a merged table.
+
+    ``merges`` tells for each column how the known and the new value become one.
+    Returns the rows written: the changed ones or, when it is due, the whole table."""
+    spark = rows.sparkSession
+    rows = rows.persist()
+    if batch_id > BEFORE_DELIVERIES:
+        known = merged_rows(spark, table_dir, key, batch_id - 1)
+        if batch_id % WHOLE_EVERY:
+            known = known.join(rows.select(key), key, "left_semi")
+        both = known.unionByName(rows).groupBy(key).agg(*(merge(c).alias(c) for c, merge in merges.items()))
+        write_part(both, table_dir, batch_id)
+    else:
+        write_part(rows, table_dir, batch_id)
+    rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(f"{table_dir}/batch={batch_id}")
+
+
 def latest_part(parts: DataFrame) -> DataFrame:
     """The newest part of a snapshot table log."""
     top = parts.agg(F.max("batch")).first()[0]
@@ -92,3 +123,11 @@ def run_until_idle(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+    """Hand each micro-batch of ``df`` to ``handler``: those present, or one a minute from now on."""
+    use_rocksdb_state(df.sparkSession)
+    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

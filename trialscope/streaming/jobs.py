@@ -1,18 +1,15 @@
-"""Streaming jobs that keep staged events, counts, marts and the driver
-table current as landing deliveries arrive.
+"""Streaming jobs that keep staged events and counts current as landing
+deliveries arrive.
 
-Each ``start_*`` function takes streaming DataFrames of raw rows (landing
-deliveries, and for the combined jobs the original export as well), a
-table folder and a checkpoint folder, and starts a Structured Streaming
+Each ``start_*`` function takes a stream of landing deliveries, a table folder and a checkpoint folder, and starts a Structured Streaming
 query; ``available_now=True`` processes everything present and stops.
 Deduplication and per-key accumulation live in the state store (no
 watermark: late rows are never dropped), and ``foreachBatch`` writes one
 part per batch id, so a restart from the checkpoint neither loses nor
 repeats a batch.
 
-The ``(spark, data_dir)`` functions run a job over the tables of a folder
-(the export and the landing table, each read as a file stream) into a
-fresh folder below ``spark.checkpoint.dir`` and return the final table.
+The ``(spark, data_dir)`` functions run a job over the landing table of a
+folder into a fresh folder below ``spark.checkpoint.dir`` and return the final table.
 """
 
 from __future__ import annotations
@@ -21,21 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trialscope.config import DEFAULTS, RAW_COLUMNS, run_dir
+from trialscope.config import RAW_COLUMNS, run_dir
 from trialscope.functions.parsing import label_from_text
-from trialscope.operators import cleaning, descriptive, drivers
+from trialscope.operators import cleaning
 from trialscope.operators.landing import rejection_reason
-from trialscope.plans import inputs
-from trialscope.sources.definitions import definition_names, definition_pairs
 from trialscope.streaming.common import (
     current_rows,
-    export_stream,
     landing_stream,
-    latest_part,
     read_parts,
     run_until_idle,
     source_columns,
-    use_rocksdb_state,
+    start_batches,
     write_part,
 )
 
@@ -45,13 +38,6 @@ STAGED_COLUMNS = (
 )
 
 
-def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    use_rocksdb_state(df.sparkSession)
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 # --- staged events with quarantine ---------------------------------------
 
 def start_staging(landing: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -92,7 +78,7 @@ def start_staging(landing: DataFrame, table_dir: str, checkpoint: str, available
         )
         batch.unpersist()
 
-    return _start(staged_rows.unionByName(rejected_rows), handle, checkpoint, "append", available_now)
+    return start_batches(staged_rows.unionByName(rejected_rows), handle, checkpoint, "append", available_now)
 
 
 # --- counts over landing rows ---------------------------------------------
@@ -102,7 +88,7 @@ def start_activity_volume(landing: DataFrame, table_dir: str, checkpoint: str, a
     batch logs the activities whose count changed."""
     ev = cleaning.clean_events(source_columns(landing), "lenient")
     counts = ev.groupBy("activity_name").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
-    return _start(counts, lambda b, i: write_part(b, table_dir, i), checkpoint, "update", available_now)
+    return start_batches(counts, lambda b, i: write_part(b, table_dir, i), checkpoint, "update", available_now)
 
 
 def start_cleaning_outcomes(landing: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -117,7 +103,7 @@ def start_cleaning_outcomes(landing: DataFrame, table_dir: str, checkpoint: str,
     counts = rejected.unionByName(all_clean).unionByName(distinct).groupBy("outcome").agg(
         F.count(F.lit(1)).cast("long").alias("rows")
     )
-    return _start(counts, lambda b, i: write_part(b, table_dir, i), checkpoint, "update", available_now)
+    return start_batches(counts, lambda b, i: write_part(b, table_dir, i), checkpoint, "update", available_now)
 
 
 def outcome_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -133,133 +119,12 @@ def outcome_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return rows.where(F.col("rows") > 0).orderBy("outcome")
 
 
-# --- org-level state over the export and the deliveries -------------------
-
-def _combined(export: DataFrame, landing: DataFrame) -> DataFrame:
-    return source_columns(export).unionByName(source_columns(landing))
-
-
-def start_trial_day_rates(export: DataFrame, landing: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Distinct active organizations per elapsed trial day (plus the whole
-    cohort on a null day) over the export and all deliveries; each batch
-    logs the days whose count changed and a fresh snapshot of the rates."""
-    ev = cleaning.clean_events(_combined(export, landing), "lenient", dedupe=False)
-    pairs = ev.select(
-        "organization_id", F.explode(F.array(F.col("trial_day"), F.lit(None).cast("int"))).alias("trial_day")
-    ).dropDuplicates(["organization_id", "trial_day"])
-    counts = pairs.groupBy("trial_day").agg(F.count(F.lit(1)).cast("long").alias("orgs"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_part(batch, f"{table_dir}/day_counts", batch_id)
-        cur = current_rows(read_parts(spark, f"{table_dir}/day_counts", batch_id), ["trial_day"])
-        cohort = cur.where(F.col("trial_day").isNull()).agg(F.max("orgs")).first()[0] or 0
-        rates = cur.where(F.col("trial_day").isNotNull()).select(
-            F.col("trial_day").cast("int"), (F.col("orgs") / F.lit(max(cohort, 1))).cast("double").alias("active")
-        )
-        write_part(rates, f"{table_dir}/rates", batch_id)
-
-    return _start(counts, handle, checkpoint, "update", available_now)
-
-
-def start_activity_drivers(export: DataFrame, landing: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, settings=DEFAULTS) -> StreamingQuery:
-    """Per organization, its label and activity set in state; after each
-    batch the changed organizations are logged and the driver table is
-    recomputed from the current organizations (organization-grain, far
-    smaller than the events) as a new snapshot."""
-    ev = cleaning.clean_events(_combined(export, landing), "lenient", dedupe=False)
-    orgs = ev.groupBy("organization_id").agg(
-        F.max("converted").alias("converted"), F.collect_set("activity_name").alias("activities")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_part(batch, f"{table_dir}/orgs", batch_id)
-        cur = current_rows(read_parts(spark, f"{table_dir}/orgs", batch_id), ["organization_id"])
-        pairs = cur.select("organization_id", "converted", F.explode("activities").alias("activity_name"))
-        table = drivers.activity_driver_table(drivers.activity_contingency(pairs), settings.lift_floor)
-        write_part(table, f"{table_dir}/drivers", batch_id)
-
-    return _start(orgs, handle, checkpoint, "update", available_now)
-
-
-def start_activation(export: DataFrame, landing: DataFrame, goals: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, with_conversion: bool = False) -> StreamingQuery:
-    """Activation mart over staged rows of the export and all deliveries:
-    per organization the max label and completed goals are kept in state,
-    changed organizations are upserted into the mart log, and optionally
-    conversion by activation is refreshed as a snapshot."""
-    names = definition_names(goals, "goal_name")
-    pairs = definition_pairs(goals, "goal_name")
-    ev = cleaning.clean_events(_combined(export, landing), "staging", dedupe=False)
-    orgs = ev.join(pairs, "activity_name", "left").groupBy("organization_id").agg(
-        F.max("converted").alias("converted"), F.collect_set("name").alias("done")
-    )
-    goal_array = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    completed = F.size(F.array_intersect(F.col("done"), goal_array))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        mart = batch.select(
-            "organization_id",
-            F.col("converted").cast("int"),
-            completed.cast("int").alias("goals_completed"),
-            (completed == F.lit(len(names))).cast("int").alias("is_activated"),
-        )
-        write_part(mart, f"{table_dir}/activation", batch_id)
-        if with_conversion:
-            cur = current_rows(read_parts(spark, f"{table_dir}/activation", batch_id), ["organization_id"])
-            write_part(descriptive.conversion_by_activation(cur, with_counts=True), f"{table_dir}/conversion", batch_id)
-
-    return _start(orgs, handle, checkpoint, "update", available_now)
-
-
-def start_org_metrics(export: DataFrame, landing: DataFrame, modules: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, multi_day_min: int = 2) -> StreamingQuery:
-    """Organization metrics over distinct clean events of the export and
-    all deliveries; changed organizations are upserted into the log."""
-    pairs = definition_pairs(modules, "module_name")
-    ev = cleaning.clean_events(_combined(export, landing), "lenient")
-    orgs = ev.groupBy("organization_id").agg(
-        F.max("converted").alias("converted"),
-        F.min("trial_start").alias("trial_start"),
-        F.max("converted_at").alias("converted_at"),
-        F.count(F.lit(1)).cast("long").alias("total_events"),
-        F.collect_set("trial_day").alias("days"),
-        F.collect_set("activity_name").alias("activities"),
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # used twice below
-        acts = batch.select("organization_id", F.explode("activities").alias("activity_name"))
-        breadth = acts.join(pairs, "activity_name", "inner").groupBy("organization_id").agg(
-            F.count_distinct("name").cast("int").alias("module_breadth")
-        )
-        active = F.size("days").cast("long")
-        metrics = batch.join(breadth, "organization_id", "left").select(
-            "organization_id",
-            F.col("converted").cast("int"),
-            "total_events",
-            active.alias("active_days"),
-            F.size("activities").cast("long").alias("unique_activities"),
-            ((F.unix_micros("converted_at") - F.unix_micros("trial_start")).cast("double") / 1e6 / 86400.0).alias("time_to_convert_days"),
-            (active >= multi_day_min).cast("int").alias("is_multi_day_active"),
-            F.coalesce(F.col("module_breadth"), F.lit(0)).alias("module_breadth"),
-        )
-        write_part(metrics, table_dir, batch_id)
-        batch.unpersist()
-
-    return _start(orgs, handle, checkpoint, "update", available_now)
-
-
 # --- (spark, data_dir) runs -------------------------------------------------
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_stream(spark, data_dir, "event_landing.parquet")
 
 
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_stream(spark, data_dir, "trial_events.parquet")
-
-
 def stream_stg_trial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all landing deliveries by stream; returns the staged table."""
     out = run_dir(spark, "stream_stg_trial_events")
@@ -279,43 +144,3 @@ def stream_cleaning_outcome_counts(spark: SparkSession, data_dir: str) -> DataFr
     out = run_dir(spark, "stream_cleaning_outcome_counts")
     run_until_idle(start_cleaning_outcomes(_landing(spark, data_dir), f"{out}/counts", f"{out}/_checkpoint"))
     return outcome_counts(spark, f"{out}/counts")
-
-
-def stream_trial_day_activity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial-day activity rates over the export and all deliveries."""
-    out = run_dir(spark, "stream_trial_day_activity_rate")
-    run_until_idle(start_trial_day_rates(_export(spark, data_dir), _landing(spark, data_dir), out, f"{out}/_checkpoint"))
-    return latest_part(read_parts(spark, f"{out}/rates")).orderBy("trial_day")
-
-
-def stream_activity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driver table over the export and all deliveries, refreshed by stream."""
-    out = run_dir(spark, "stream_activity_drivers")
-    run_until_idle(start_activity_drivers(_export(spark, data_dir), _landing(spark, data_dir), out, f"{out}/_checkpoint"))
-    return latest_part(read_parts(spark, f"{out}/drivers"))
-
-
-def stream_activation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activation mart over the export and all deliveries, upserted by stream."""
-    out = run_dir(spark, "stream_activation_upsert")
-    goals = inputs.goal_definitions(spark, data_dir)
-    run_until_idle(start_activation(_export(spark, data_dir), _landing(spark, data_dir), goals, out, f"{out}/_checkpoint"))
-    return current_rows(read_parts(spark, f"{out}/activation"), ["organization_id"])
-
-
-def stream_conversion_by_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion by activation kept current through the activation mart."""
-    out = run_dir(spark, "stream_conversion_by_activation")
-    goals = inputs.goal_definitions(spark, data_dir)
-    run_until_idle(
-        start_activation(_export(spark, data_dir), _landing(spark, data_dir), goals, out, f"{out}/_checkpoint", with_conversion=True)
-    )
-    return latest_part(read_parts(spark, f"{out}/conversion")).orderBy("is_activated")
-
-
-def stream_org_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Organization metrics over the export and all deliveries, upserted by stream."""
-    out = run_dir(spark, "stream_org_metrics_upsert")
-    modules = inputs.module_definitions(spark, data_dir)
-    run_until_idle(start_org_metrics(_export(spark, data_dir), _landing(spark, data_dir), modules, f"{out}/metrics", f"{out}/_checkpoint"))
-    return current_rows(read_parts(spark, f"{out}/metrics"), ["organization_id"])
