@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -106,6 +107,42 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(empty(spark)).isEmpty()
 
 
+def test_mix_balances_lengths_over_all_sources(spark):
+    rng = random.Random(7)
+    lengths = {"a": (5, 60), "b": (40, 400), "c": (100, 900)}
+    rows = [(s, rng.randint(*between)) for s, between in lengths.items() for _ in range(250)]
+    got = mixing.mix(spark.createDataFrame([(i, "w " * n, "en", s, 0, "") for i, (s, n) in enumerate(rows)], DOCS), share=0.5).toPandas()
+    size, source = np.array([n for _, n in rows], float), np.array([s for s, _ in rows])
+    far = np.log(size) - (size * np.log(size)).sum() / size.sum()
+    target = {s: got[[rows[i][0] == s for i in got.doc_id]].target.iloc[0] for s in lengths}
+
+    def rates(weight):
+        """Rates with this multiplier of the length that give each source its target."""
+        found = np.zeros(len(size))
+        for s, words in target.items():
+            own, low, high = source == s, -50.0, 50.0
+            for _ in range(100):
+                tilt = (low + high) / 2
+                found[own] = np.minimum(np.exp(tilt + weight * far[own]), 2)
+                low, high = (tilt, high) if (found[own] * size[own]).sum() < words else (low, tilt)
+        return found
+
+    low, high = -5.0, 5.0
+    for _ in range(60):
+        weight = (low + high) / 2
+        slope = (rates(weight) * size * far).sum() + mixing.STRAIN * sum(target.values()) * weight
+        low, high = (weight, high) if slope < 0 else (low, weight)
+    want = rates(weight)
+    assert weight > 0.1 and want[source == "c"].std() > 0.01
+    copies = got.set_index("doc_id").copies.sort_index().to_numpy()
+    for s, words in target.items():
+        own = source == s
+        assert abs((copies * size)[own].sum() - words) <= size[own].min()
+        # Long and short halves of a source are taken as the rates say.
+        long = own & (size > np.median(size[own]))
+        assert abs((copies - want)[long].sum()) <= 6
+
+
 def test_mix_settles_long_documents(spark):
     lengths = [30_000 + i % 3 for i in range(10)] + [40 + i % 5 for i in range(2550)]
     rows = [(i, "w " * n, "en", "mixed", 0, "") for i, n in enumerate(lengths)]

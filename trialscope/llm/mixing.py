@@ -1,11 +1,14 @@
 """Mix sources to target token counts by entropy balancing.
 
-Among all document rates that give every source its target, the balanced ones
-stay closest (in relative entropy, weighted by size) to the prior rates.  The
-dual has one multiplier per source and is convex; its Newton steps run over
-sums grouped by source and prior, so documents are read once.  A document's
-rate is its prior times the exponential of its source's multiplier, at most
-``cap``, and is then rounded to whole copies, long documents first.
+Among all document rates that give every source its target and keep documents as
+long as they were on average, the balanced ones stay closest (in relative entropy,
+weighted by size) to the prior rates.  The dual has one multiplier per source and
+one for the length of documents, which acts in all sources together: a mix that
+favours a source of short texts takes more of the long texts everywhere.  The dual
+is convex; its Newton steps run over sums grouped by source, prior and length, so
+documents are read once.  A document's rate is its prior times the exponential of
+its multipliers, at most ``cap``, and is then rounded to whole copies, long
+documents first.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,6 +26,9 @@ from trialscope.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP_ROWS = 256
+# What a step of 1 in the length's multiplier costs for each word of the mix.  It
+# keeps rates within a source alike where the targets leave little choice.
+STRAIN = 0.1
 # Largest multiplier considered, as a logarithm.
 WIDEST = 64.0
 
@@ -55,6 +61,51 @@ def weighted_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
     )
 
 
+def length_multiplier(cells: DataFrame, targets: DataFrame, cap: float, steps: int = 40) -> tuple[float, float]:
+    """The dual's multiplier for the logarithm of a document's length, and the mean
+    logarithm from which it counts.
+
+    ``cells`` holds the words (``size``) of each ``source``, ``prior`` and
+    ``length``.  Each Newton step moves this multiplier and those of all sources
+    together; only sums over all sources reach the driver.
+    """
+    words = F.col("prior") * F.col("size")
+    cells = cells.where("length > 0")
+    mean = cells.agg(F.sum(words * F.ln("length")) / F.sum(words)).first()[0]
+    if mean is None:
+        return 0.0, 0.0
+    known = targets.where("target > 0")
+    strain = STRAIN * (known.agg(F.sum("target")).first()[0] or 1.0)
+    start = F.when(F.col("target") < F.col("source_size") * cap * (1 - 1e-10), F.ln(F.col("target") / F.col("source_size")))
+    state, weight = known.select("source", "target", start.alias("tilt")), 0.0
+    far = F.ln("length") - mean
+    for _ in range(steps):
+        # A source without a multiplier is taken as often as the cap allows.
+        rate = F.coalesce(F.col("prior") * F.exp(F.col("tilt") + weight * far), F.lit(cap))
+        taken, free = F.least(rate, F.lit(cap)) * F.col("size"), F.when(rate < cap, rate * F.col("size")).otherwise(0.0)
+        sums = saved(
+            _same(cells, state, ["source"])
+            .groupBy("source", "target", "tilt")
+            .agg(
+                F.sum(taken * far).alias("pull"), F.sum(free).alias("slope"), F.sum(free * far).alias("lean"),
+                F.sum(free * far * far).alias("curve"), (F.col("target") - F.sum(taken)).alias("gap"),
+            ),
+            "length_sums",
+        )
+        lean = F.try_divide("lean", "slope")
+        pull, curve = sums.agg(
+            F.sum(F.col("pull") + F.coalesce(lean * F.col("gap"), F.lit(0.0))),
+            F.sum(F.col("curve") - F.coalesce(lean * F.col("lean"), F.lit(0.0))),
+        ).first()
+        change = min(max(-(pull + strain * weight) / (strain + curve), -0.5), 0.5)
+        weight += change
+        if abs(change) < 1e-8:
+            break
+        step = F.coalesce(F.try_divide(F.col("gap") - change * F.col("lean"), "slope"), F.lit(0.0))
+        state = sums.select("source", "target", (F.col("tilt") + F.greatest(F.least(step, F.lit(1.0)), F.lit(-1.0))).alias("tilt"))
+    return round(weight, 6), round(mean, 6)
+
+
 def balance(cells: DataFrame, targets: DataFrame, cap: float, tolerance: float = 1e-10) -> DataFrame:
     """Solve the dual: the multiplier (``tilt``) of each source.
 
@@ -211,11 +262,17 @@ def mix(
         ),
         "sizes",
     )
-    cells = saved(sized.groupBy("source", "prior").agg(F.sum("size").alias("size")), "cells")
+    cells = saved(sized.groupBy("source", "prior", F.col("size").alias("length")).agg(F.sum("size").alias("size")), "cells")
     sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
-    tilts = balance(cells, weighted_targets(sources, weights, share, cap), cap)
+    targets = saved(weighted_targets(sources, weights, share, cap), "targets")
+    weight, mean = length_multiplier(cells, targets, cap)
+
+    def by_length(length: str) -> Column:
+        return F.col("prior") * F.exp(weight * (F.ln(F.greatest(length, F.lit(1))) - mean))
+
+    tilts = balance(cells.withColumn("prior", by_length("length")), targets, cap).withColumn("tilt", F.round("tilt", 9))
     places = saved(sized.groupBy("source", "size").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("places")), "places")
-    rate = F.coalesce(F.least(F.lit(cap), F.round(F.col("prior") * F.exp("tilt"), 9)), F.lit(cap))
+    rate = F.coalesce(F.least(F.lit(cap), F.round(by_length("size") * F.exp("tilt"), 9)), F.lit(cap))
     rated = saved(
         _same(_same(sized, places, ["source", "size"]), tilts, ["source"])
         .withColumn("rate", rate)
