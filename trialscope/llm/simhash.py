@@ -83,22 +83,28 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     placed = prints.select("fingerprint", F.array(*quarters).alias("counts"))
     # Tiles hold the fingerprints of one combination of counts; a common
     # combination is dealt over several.
-    sizes = placed.groupBy("counts").agg(F.ceil(F.count("*") / MAX_TILE).cast("int").alias("tiles"))
+    sizes = saved(placed.groupBy("counts").agg(F.ceil(F.count("*") / MAX_TILE).cast("int").alias("tiles")), "tile_sizes")
     tiles = saved(
         placed.join(sizes, "counts")
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles").cast("int"))
-        .groupBy("counts", "tile")
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("own")),
+        .groupBy("counts", F.pmod(F.xxhash64("fingerprint"), "tiles").cast("int").alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("own")),
         "tiles",
     )
     offsets = F.array(*(F.array(*map(F.lit, s)) for s in _neighbour_offsets(radius)))
-    visits = tiles.select(
-        F.col("tile").alias("from_tile"),
-        F.col("counts").alias("from_counts"),
-        F.col("own").alias("visitor"),
-        F.explode(F.transform(offsets, lambda s: F.zip_with("counts", s, lambda x, y: x + y))).alias("counts"),
+    # Pairs of tiles are numbers until both are known to exist; then each tile is
+    # a key of its own, so that common counts spread over tasks.
+    visits = (
+        tiles.select(
+            F.col("counts").alias("from_counts"),
+            F.col("tile").alias("from_tile"),
+            F.explode(F.transform(offsets, lambda s: F.zip_with("counts", s, lambda x, y: x + y))).alias("counts"),
+        )
+        .join(sizes, "counts")
+        .withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .where("from_counts <> counts or from_tile <= tile")
     )
-    pairs = visits.join(tiles, "counts").where("from_counts <> counts or from_tile <= tile")
+    visitors = tiles.select(F.col("counts").alias("from_counts"), F.col("tile").alias("from_tile"), F.col("own").alias("visitor"))
+    pairs = visits.join(tiles, ["counts", "tile"]).join(visitors, ["from_counts", "from_tile"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
