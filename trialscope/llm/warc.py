@@ -24,7 +24,8 @@ from trialscope.llm.storage import saved
 SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4096
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 10_000
+# An archive is read as one value, so its size is limited; a segment is a record.
+ARCHIVE_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 RECORD_COLUMNS = (
     "record_id string, record_type string, url string, refers_to string, payload_digest string, "
@@ -55,14 +56,14 @@ def http_payload(block: bytes) -> bytes:
 
 def _segments(block: bytes, size: int) -> list[bytes]:
     """Cut ``block`` at character boundaries, so that every part is valid text."""
-    parts = []
-    while len(block) > size:
-        cut = size
+    parts, at = [], 0
+    while len(block) - at > size:
+        cut = at + size
         while block[cut] & 0xC0 == 0x80:
             cut -= 1
-        parts.append(block[:cut])
-        block = block[cut:]
-    return [*parts, block]
+        parts.append(block[at:cut])
+        at = cut
+    return [*parts, block[at:]]
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
@@ -129,7 +130,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         .select(F.col("record").cast("string"))
         .write.option("lineSep", "\r\n\r\n")
         .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // segment_bytes))
         .text(path)
     )
 
@@ -202,7 +203,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         )
         .where("record_type is not null")
     )
-    joined = F.aggregate("parts", F.lit(b""), lambda acc, x: F.concat(acc, x.block))
+    joined = F.array_join(F.transform("parts", lambda x: x.block.cast("string")), "").cast("binary")
     whole = (F.element_at("parts", -1).segment == F.size("parts")) & (
         F.array_max("parts.total_bytes") == F.aggregate("parts", F.lit(0).cast("long"), lambda n, x: n + F.length(x.block))
     )
