@@ -2,7 +2,9 @@
 lose nor repeat rows, and the final tables equal a batch run."""
 
 import datetime
+import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from trialscope.operators import cleaning, landing
@@ -50,6 +52,22 @@ def test_staging_stream_restart(spark, scratch_dir):
     assert reasons == sorted(["bad_label", "bad_label", "bad_timestamp", "outside_trial"])
 
 
+def landing_tables(spark, folder):
+    """The same deliveries as a landing table of several files and of one file."""
+    rows = spark.createDataFrame([r for b in BATCHES for r in b], COLS)
+    rows.repartition(3).write.parquet(f"{folder}/many/event_landing.parquet")
+    os.makedirs(f"{folder}/one")
+    pq.write_table(rows.toArrow(), f"{folder}/one/event_landing.parquet")
+    return rows, (f"{folder}/many", f"{folder}/one")
+
+
+def test_activity_volume_reads_landing_files_and_folders(spark, scratch_dir):
+    rows, tables = landing_tables(spark, scratch_dir)
+    want = dict(cleaning.clean_events(rows, "lenient").groupBy("activity_name").count().collect())
+    for table in tables:
+        assert dict(jobs.stream_activity_volume(spark, table).collect()) == want
+
+
 def test_outcome_counts_sum_to_rows(spark, scratch_dir):
     src, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     write_deliveries(spark, src, list(enumerate(BATCHES)))

@@ -20,7 +20,7 @@ from trialscope.functions.parsing import label_from_text
 from trialscope.operators.landing import rejection_reason
 from trialscope.plans import inputs
 from trialscope.sources.definitions import definition_pairs
-from trialscope.streaming.common import file_stream, landing_stream, read_parts, run_until_idle, use_rocksdb_state, write_part
+from trialscope.streaming.common import file_stream, landing_table_stream, read_parts, run_until_idle, use_rocksdb_state, write_part
 
 COMPLETED = "organization_id string, goal string, completed_at timestamp"
 ALERTS = "organization_id string, alerted_at timestamp, completing_goal string"
@@ -92,6 +92,6 @@ def stream_activation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_activation_alerts")
     goals = inputs.goal_definitions(spark, data_dir)
     goals_at_outset(inputs.staged_events(spark, data_dir, dedupe=False), goals).write.parquet(f"{out}/outset")
-    landing = landing_stream(spark, data_dir, "event_landing.parquet")
+    landing = landing_table_stream(spark, data_dir)
     run_until_idle(start_activation_alerts(landing, f"{out}/outset", goals, f"{out}/alerts", f"{out}/checkpoint"))
     return read_parts(spark, f"{out}/alerts").select("organization_id", "alerted_at", "completing_goal")

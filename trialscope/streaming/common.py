@@ -44,22 +44,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving below ``path`` as a stream; ``name_glob`` picks
-    files by name.  A micro-batch takes all new files, or the ``max_files``
-    that arrived first."""
+def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Parquet files arriving below ``path`` as a stream.  A micro-batch takes all
+    new files, or the ``max_files`` that arrived first."""
     use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(path)
 
 
-def landing_stream(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Landing deliveries (seven text columns plus ``loaded_at``)."""
-    return file_stream(spark, path, LANDING_SCHEMA, name_glob, max_files)
+    return file_stream(spark, path, LANDING_SCHEMA, max_files)
+
+
+def landing_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in the landing table of a table folder, be it one file or many.
+
+    Spark streams a single file only if its path is a pattern."""
+    return landing_stream(spark, f"{data_dir.rstrip('/')}/event_landing.parque[t]")
 
 
 def source_columns(stream: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from trialscope.operators import cleaning
 from trialscope.operators.landing import rejection_reason
 from trialscope.streaming.common import (
     current_rows,
-    landing_stream,
+    landing_table_stream,
     read_parts,
     run_until_idle,
     source_columns,
@@ -121,26 +121,22 @@ def outcome_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- (spark, data_dir) runs -------------------------------------------------
 
-def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing_stream(spark, data_dir, "event_landing.parquet")
-
-
 def stream_stg_trial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all landing deliveries by stream; returns the staged table."""
     out = run_dir(spark, "stream_stg_trial_events")
-    run_until_idle(start_staging(_landing(spark, data_dir), out, f"{out}/_checkpoint"))
+    run_until_idle(start_staging(landing_table_stream(spark, data_dir), out, f"{out}/_checkpoint"))
     return read_parts(spark, f"{out}/staged").select(*STAGED_COLUMNS)
 
 
 def stream_activity_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-activity clean event counts kept current by stream."""
     out = run_dir(spark, "stream_activity_volume")
-    run_until_idle(start_activity_volume(_landing(spark, data_dir), f"{out}/counts", f"{out}/_checkpoint"))
+    run_until_idle(start_activity_volume(landing_table_stream(spark, data_dir), f"{out}/counts", f"{out}/_checkpoint"))
     return current_rows(read_parts(spark, f"{out}/counts"), ["activity_name"])
 
 
 def stream_cleaning_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows per cleaning outcome, kept current by stream."""
     out = run_dir(spark, "stream_cleaning_outcome_counts")
-    run_until_idle(start_cleaning_outcomes(_landing(spark, data_dir), f"{out}/counts", f"{out}/_checkpoint"))
+    run_until_idle(start_cleaning_outcomes(landing_table_stream(spark, data_dir), f"{out}/counts", f"{out}/_checkpoint"))
     return outcome_counts(spark, f"{out}/counts")

@@ -31,7 +31,7 @@ from trialscope.sources.definitions import definition_pairs
 from trialscope.sources.tables import read_if_present
 from trialscope.streaming.common import (
     BEFORE_DELIVERIES,
-    landing_stream,
+    landing_table_stream,
     latest_part,
     merge_part,
     merged_rows,
@@ -179,7 +179,7 @@ def start_org_metrics(export: DataFrame, landing: DataFrame, modules: DataFrame,
 def _run(spark: SparkSession, data_dir: str, job: str, start: Callable[..., StreamingQuery], *definitions: DataFrame) -> str:
     """Run a job over the export and all deliveries of a folder; returns its report's folder."""
     out = run_dir(spark, job)
-    landing = landing_stream(spark, data_dir, "event_landing.parquet")
+    landing = landing_table_stream(spark, data_dir)
     run_until_idle(start(inputs.trial_events(spark, data_dir), landing, *definitions, out, f"{out}/_checkpoint"))
     return f"{out}/report"
 
