@@ -68,6 +68,14 @@ def test_activity_volume_reads_landing_files_and_folders(spark, scratch_dir):
         assert dict(jobs.stream_activity_volume(spark, table).collect()) == want
 
 
+def test_outcome_counts_read_landing_files_and_folders(spark, scratch_dir):
+    rows, tables = landing_tables(spark, scratch_dir)
+    for table in tables:
+        counts = dict(jobs.stream_cleaning_outcome_counts(spark, table).collect())
+        assert sum(counts.values()) == rows.count()
+        assert counts["kept"] == cleaning.clean_events(rows, "lenient").count()
+
+
 def test_outcome_counts_sum_to_rows(spark, scratch_dir):
     src, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     write_deliveries(spark, src, list(enumerate(BATCHES)))
