@@ -68,6 +68,13 @@ def test_activity_volume_reads_landing_files_and_folders(spark, scratch_dir):
         assert dict(jobs.stream_activity_volume(spark, table).collect()) == want
 
 
+def test_staging_reads_landing_files_and_folders(spark, scratch_dir):
+    rows, tables = landing_tables(spark, scratch_dir)
+    want = sorted(cleaning.clean_events(rows, "staging").collect())
+    for table in tables:
+        assert sorted(jobs.stream_stg_trial_events(spark, table).collect()) == want
+
+
 def test_outcome_counts_read_landing_files_and_folders(spark, scratch_dir):
     rows, tables = landing_tables(spark, scratch_dir)
     for table in tables:
