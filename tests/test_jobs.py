@@ -30,6 +30,14 @@ def tables(spark):
     return spark.createDataFrame(rows, RAW), goals, modules
 
 
+def test_goal_summary_reads_the_events_before_it_is_built(spark, tables, scratch_dir):
+    for name, table in zip(("trial_events", "goal_definitions"), tables, strict=False):
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    summary = analysis.goal_summary(spark, scratch_dir)
+    assert not [f for f in summary.inputFiles() if "trial_events" in f]
+    assert {r.goal_name for r in summary.collect()} == {"goal_x", "goal_y", "is_activated"}
+
+
 def test_study_reads_what_it_saved(spark, tables, scratch_dir, monkeypatch):
     small = DriverSettings(forest_trees=5, n_boot=20)
     monkeypatch.setattr(jobs.driver_tables, "__defaults__", (small,))

@@ -191,13 +191,13 @@ def goal_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goal lifts with activity evidence."""
-    ev = inputs.strict_events(spark, data_dir)
+    """Goal lifts with activity evidence, both from one cleaning of the events."""
+    uses = _written_once(goals.activity_days(inputs.strict_events(spark, data_dir)))
     defs = inputs.goal_definitions(spark, data_dir)
     names = definition_names(defs, "goal_name")
-    table = drivers.activity_driver_table(_cells(spark, data_dir, ev))
+    table = drivers.activity_driver_table(_cells(spark, data_dir, uses))
     return goals.goal_summary(
-        goals.goal_conversion_lift(ev, defs, names), goals.goal_evidence(table, defs)
+        goals.goal_conversion_lift(uses, defs, names), goals.goal_evidence(table, defs)
     ).orderBy(F.desc_nulls_last("lift"), F.asc("goal_name"))
 
 
