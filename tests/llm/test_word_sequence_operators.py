@@ -149,6 +149,23 @@ def test_phrases_that_span_ranges_are_summed():
         assert {p: n for p, n in total.items() if n >= 30} == {p: n for p, n in plain.items() if n >= 30}
 
 
+def test_suffixes_leave_tasks_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(phrase_mining, "RANGE_BYTES", 1 << 18)
+    rng = random.Random(8)
+    texts = [(rng.choice(["en", "de"]), " ".join(f"w{rng.randint(0, 300)}" for _ in range(20_000))) for _ in range(30)]
+    table = spark.createDataFrame(texts, "group string, text string").repartition(2)
+    bounds = phrase_mining.range_bounds(table, 4)
+    parts = phrase_mining.suffix_ranges(table, bounds, 4).collect()
+    assert len(bounds) > 5 and max(len(p.block) for p in parts) < 1 << 20
+    words = Counter()
+    for part in parts:
+        suffixes, counts = phrase_mining.unpacked([part.block])
+        words[part.range] += int(counts.sum())
+        assert part.range == 0 or suffixes[0].as_py() >= bounds[part.range - 1]
+        assert part.range == len(bounds) or suffixes[-1].as_py() < bounds[part.range]
+    assert sum(words.values()) == 30 * 20_000 and set(words) == set(range(len(bounds) + 1))
+
+
 def test_counts_beyond_64_bits_of_product_stay_exact(spark):
     a, b = 9_000_000_000_000_001, 9_000_000_000_000_002
     score = spark.range(1).select(phrase_mining.cohesion(F.lit(a), F.lit(a), F.lit(b)).alias("s")).first().s

@@ -9,7 +9,6 @@ suffixes are given up.  A phrase that spans ranges is summed over them.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -26,8 +25,9 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 # Tabs separate words like spaces; every mark that ends a piece becomes a line feed.
 PLAIN = bytes(0x20 if b == 9 else 0x0A if b in ENDS else b for b in range(256)).lower()
 CHUNK_BYTES = 1 << 22
-RANGE_SUFFIXES = 1_000_000
-SAMPLES = 8
+# Text whose words start the suffixes of one range, on average: about a million words.
+RANGE_BYTES = 1 << 23
+SAMPLES = 16
 SMALL = 1024
 SLICE = 100_000
 
@@ -100,29 +100,63 @@ def sorted_suffixes(texts: list[tuple[bytes, bytes]], most: int) -> tuple[pa.Arr
     return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())), np.diff(np.append(new, len(order)))
 
 
-def suffix_blocks(docs: DataFrame, by: str, most: int) -> DataFrame:
-    """Sorted suffixes of all texts, in blocks, with samples of them at even steps."""
+def range_bounds(docs: DataFrame, most: int) -> list[bytes]:
+    """Suffixes that cut all suffixes of ``(group, text)`` rows into even ranges.
+
+    They come from places at even steps through the texts, from a random start in each."""
+    step = RANGE_BYTES // SAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
-            suffixes, counts = sorted_suffixes(texts, most)
-            data, step = packed(suffixes, counts), RANGE_SUFFIXES // SAMPLES
-            # Each block starts elsewhere, or all would sample the same few words.
-            marks = suffixes.take(pa.array(np.arange(zlib.crc32(data) % step, len(suffixes), step))).to_pylist()
-            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary()), pa.array([marks], pa.list_(pa.binary()))], names=["block", "samples"])
+        for batch in batches:
+            found = []
+            for group, text, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                plain = text.encode().translate(PLAIN)
+                found += [group_key(group) + s for at in range(first, len(plain), step) if (s := suffix_at(plain, at, most))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["suffix"])
+
+    placed = docs.withColumn("first", (F.rand(1) * step).cast("long")).where(F.col("first") < F.octet_length("text"))
+    samples = placed.mapInArrow(run, "suffix binary").toArrow().column("suffix").to_pylist()
+    return sorted(samples)[SAMPLES::SAMPLES]
+
+
+def suffix_at(plain: bytes, at: int, most: int) -> bytes:
+    """The suffix that starts with the word around place ``at``; empty between pieces."""
+    start = max(plain.rfind(mark, 0, at) for mark in (b" ", b"\n")) + 1
+    end = plain.find(b"\n", start)
+    words = plain[start : end if end >= 0 else None].split(maxsplit=most)[:most]
+    return b"".join(w + b" " for w in words)
+
+
+def group_key(group: str) -> bytes:
+    return group.encode().hex().encode() + b" "
 
+
+def suffix_ranges(docs: DataFrame, bounds: list[bytes], most: int) -> DataFrame:
+    """Sorted suffixes of ``(group, text)`` rows, a few documents at a time, cut at
+    ``bounds``: the number of each range and its packed part.
+
+    A part is small, so no step holds more than a few documents' suffixes in a row."""
+
+    def cut(texts: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        suffixes, counts = sorted_suffixes(texts, most)
+        at = [0, *(first_at_least(suffixes, b) for b in bounds), len(suffixes)]
+        parts = [(i, packed(suffixes[a:b], counts[a:b])) for i, (a, b) in enumerate(pairwise(at)) if a < b]
+        columns = [pa.array([i for i, _ in parts], pa.int32()), pa.array([part for _, part in parts], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["range", "block"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = [], 0
         for batch in batches:
             for group, text in zip(batch.column(0), batch.column(1), strict=True):
-                texts.append((group.as_py().encode().hex().encode() + b" ", (text.as_py() or "").encode()))
+                texts.append((group_key(group.as_py()), (text.as_py() or "").encode()))
                 size += len(texts[-1][1])
                 if size >= CHUNK_BYTES:
-                    yield block()
+                    yield cut(texts)
                     texts, size = [], 0
         if texts:
-            yield block()
+            yield cut(texts)
 
-    return docs.select(F.coalesce(by, F.lit("und")).alias("group"), "text").mapInArrow(run, "block binary, samples array<binary>")
+    return docs.mapInArrow(run, "range int, block binary")
 
 
 def frequent_prefixes(columns: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -215,20 +249,8 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
     Returns ``lang`` (the value of ``by``, null as ``und``), ``words`` (an array; an
     empty one for the group's number of words) and ``count``.
     """
-    blocks = saved(suffix_blocks(docs, by, most), "suffixes")
-    samples = blocks.select(F.explode("samples").alias("s")).orderBy("s").toArrow().column("s").to_pylist()
-    bounds = [bytes(s) for s in samples[SAMPLES::SAMPLES]]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.column(0):
-                suffixes, counts = unpacked([block.as_py()])
-                if not len(suffixes):
-                    continue
-                at = [0, *(first_at_least(suffixes, b) for b in bounds), len(suffixes)]
-                parts = [(i, packed(suffixes[a:b], counts[a:b])) for i, (a, b) in enumerate(pairwise(at)) if a < b]
-                ranges, cuts = zip(*parts, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), pa.array(cuts, pa.binary())], names=["range", "block"])
+    texts = docs.select(F.coalesce(by, F.lit("und")).alias("group"), "text")
+    bounds = range_bounds(texts, most)
 
     def count(table: pa.Table) -> pa.Table:
         found = range_counts(*unpacked(table.column("block").to_pylist()), least)
@@ -241,7 +263,7 @@ def phrase_counts(docs: DataFrame, by: str = "lang", most: int = 4, least: int =
             }
         )
 
-    ranged = blocks.select("block").mapInArrow(cut, "range int, block binary").repartitionById(len(bounds) + 1, F.col("range"))
+    ranged = suffix_ranges(texts, bounds, most).repartitionById(len(bounds) + 1, F.col("range"))
     parts = ranged.groupBy("range").applyInArrow(count, "lang string, words array<string>, count long")
     return parts.groupBy("lang", "words").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.size("words") == 0))
 
