@@ -109,3 +109,10 @@ def test_duplicating_input_changes_nothing_after_dedupe(spark):
     a = sorted(features.org_features(cleaning.clean_events(once, "strict")).collect())
     b = sorted(features.org_features(cleaning.clean_events(twice, "strict")).collect())
     assert a == b
+
+
+def test_events_are_not_grouped_in_the_tasks_that_read_them(spark):
+    rows = raw(spark, ROWS[:13])
+    for table in (cleaning.clean_events(rows, "strict"), cleaning.cleaning_row_counts(rows)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(organization_id")
